@@ -1,0 +1,88 @@
+-- Performance fact rows for report days {first} to {last}, stamped {run_ts}:
+-- known-domain rows repeat fact rows before summing, devices are named,
+-- bid groups left-join CPR groups on seven keys, nine ratios, activity filter,
+-- duplicate rows removed.
+WITH domain_meta AS (
+    SELECT DISTINCT domain_name, id AS domain_id, APP_NAME, SourceTable FROM domain_app_dim
+),
+device_types AS (
+    SELECT DISTINCT id, type_name FROM device_type_dim
+),
+cpr_agg AS (
+    SELECT c.RewrittenPageURLDomain, c.ReportDay, c.IABDistributionChannel, c.IABMediaSubtype,
+           c.UserGeoCountry, c.VideoPlcmt, dt.type_name AS IABDeviceType, c.PublisherAccountID, c.IsDirect,
+           CAST(SUM(c.Clicks) AS BIGINT) AS Clicks,
+           CAST(SUM(c.ImpressionsWithClickMacro) AS BIGINT) AS ImpressionsWithClickMacro,
+           CAST(SUM(c.CPRMarketDemandPartnerSpendInUSD) AS DECIMAL(28,2)) AS CPRMarketDemandPartnerSpendInUSD,
+           CAST(SUM(c.CPRMarketPublisherRevenueInUSD) AS DECIMAL(28,2)) AS CPRMarketPublisherRevenueInUSD,
+           CAST(SUM(c.CPRMarketImpressions) AS BIGINT) AS CPRMarketImpressions,
+           CAST(SUM(c.CPRMarketRequests) AS BIGINT) AS CPRMarketRequests,
+           CAST(SUM(c.CPRAllRequests) AS BIGINT) AS CPRAllRequests,
+           CAST(SUM(c.CPRPrivateMarketImpressions) AS BIGINT) AS CPRPrivateMarketImpressions
+    FROM cpr_daily c
+    JOIN domain_meta dm ON c.RewrittenPageURLDomain = dm.domain_name
+    LEFT JOIN device_types dt ON c.IABDeviceType = dt.id
+    WHERE c.ReportDay BETWEEN DATE '{first}' AND DATE '{last}'
+    GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
+),
+bid_agg AS (
+    SELECT b.RewrittenPageURLDomain, b.ReportDay, b.UserGeoCountry, b.IABMediaSubtype,
+           b.IABDistributionChannel, dt.type_name AS IABDeviceType, b.PublisherAccountID,
+           CAST(SUM(b.CompleteFirstOccurrence) AS BIGINT) AS CompleteFirstOccurrence,
+           CAST(SUM(b.StartFirstOccurrence) AS BIGINT) AS StartFirstOccurrence,
+           CAST(SUM(b.Viewables) AS BIGINT) AS Viewables,
+           CAST(SUM(b.ViewabilityMeasures) AS BIGINT) AS ViewabilityMeasures,
+           CAST(SUM(b.Fills) AS BIGINT) AS Fills,
+           CAST(SUM(b.NonZeroBids) AS BIGINT) AS NonZeroBids,
+           CAST(SUM(b.Impressions) AS BIGINT) AS Impressions,
+           CAST(SUM(b.DealVolumeDealInfo) AS BIGINT) AS DealVolumeDealInfo,
+           CAST(SUM(b.NonZeroBidsValueInUSD) AS DECIMAL(28,2)) AS NonZeroBidsValueInUSD,
+           CAST(SUM(b.SpendInUSD) AS DECIMAL(28,2)) AS BidSpendInUSD
+    FROM bid_daily b
+    JOIN domain_meta dm ON b.RewrittenPageURLDomain = dm.domain_name
+    LEFT JOIN device_types dt ON b.IABDeviceType = dt.id
+    WHERE b.ReportDay BETWEEN DATE '{first}' AND DATE '{last}'
+    GROUP BY 1, 2, 3, 4, 5, 6, 7
+),
+joined AS (
+    SELECT dm.domain_name, dm.domain_id, dm.APP_NAME, b.*, c.VideoPlcmt, c.IsDirect,
+           c.Clicks, c.ImpressionsWithClickMacro, c.CPRMarketDemandPartnerSpendInUSD,
+           c.CPRMarketPublisherRevenueInUSD, c.CPRMarketImpressions, c.CPRMarketRequests,
+           c.CPRAllRequests, c.CPRPrivateMarketImpressions
+    FROM domain_meta dm
+    JOIN bid_agg b ON dm.domain_name = b.RewrittenPageURLDomain
+    LEFT JOIN cpr_agg c ON dm.domain_name = c.RewrittenPageURLDomain
+        AND c.ReportDay = b.ReportDay AND c.UserGeoCountry = b.UserGeoCountry
+        AND c.IABMediaSubtype = b.IABMediaSubtype AND c.IABDistributionChannel = b.IABDistributionChannel
+        AND c.IABDeviceType = b.IABDeviceType AND c.PublisherAccountID = b.PublisherAccountID
+),
+rated AS (
+    SELECT *,
+        CAST(Clicks AS DOUBLE) / NULLIF(CAST(ImpressionsWithClickMacro AS DOUBLE), 0) AS ClickThroughRate,
+        CAST(CPRMarketPublisherRevenueInUSD AS DOUBLE) / NULLIF(CAST(CPRMarketImpressions AS DOUBLE), 0) AS RevenuePerImpression,
+        CAST(CPRMarketDemandPartnerSpendInUSD AS DOUBLE) / NULLIF(CAST(CPRMarketImpressions AS DOUBLE), 0) AS CostPerImpression,
+        CAST(CompleteFirstOccurrence AS DOUBLE) / NULLIF(CAST(StartFirstOccurrence AS DOUBLE), 0) * 100 AS VTR,
+        CAST(Viewables AS DOUBLE) / NULLIF(CAST(ViewabilityMeasures AS DOUBLE), 0) * 100 AS Viewability,
+        CAST(Fills AS DOUBLE) / NULLIF(CAST(NonZeroBids AS DOUBLE), 0) AS ox_win_rate,
+        CAST(Impressions AS DOUBLE) / NULLIF(CAST(Fills AS DOUBLE), 0) AS pub_win_rate,
+        CAST(NonZeroBidsValueInUSD AS DOUBLE) / NULLIF(CAST(NonZeroBids AS DOUBLE), 0) AS bid_cpm,
+        CAST(BidSpendInUSD AS DOUBLE) / NULLIF(CAST(CPRMarketImpressions AS DOUBLE), 0) AS Bid_Guidance
+    FROM joined
+)
+SELECT DISTINCT
+    domain_name AS RewrittenPageURLDomain, CAST(domain_id AS VARCHAR) AS domain_id, APP_NAME AS app_name,
+    ReportDay, IABDistributionChannel, IABMediaSubtype, UserGeoCountry, VideoPlcmt, IABDeviceType,
+    CAST(PublisherAccountID AS VARCHAR) AS PublisherAccountID, IsDirect,
+    Clicks AS CPRClicks, ImpressionsWithClickMacro, CPRMarketDemandPartnerSpendInUSD,
+    CPRMarketPublisherRevenueInUSD, CPRMarketRequests, CPRAllRequests, CPRPrivateMarketImpressions,
+    CompleteFirstOccurrence, StartFirstOccurrence, Viewables, ViewabilityMeasures, Fills, NonZeroBids,
+    Impressions, DealVolumeDealInfo, NonZeroBidsValueInUSD, BidSpendInUSD,
+    ClickThroughRate, RevenuePerImpression, CostPerImpression, VTR, Viewability, ox_win_rate,
+    pub_win_rate, bid_cpm, Bid_Guidance,
+    TIMESTAMP '{run_ts}' AS created_at, TIMESTAMP '{run_ts}' AS last_modified_at
+FROM rated
+WHERE COALESCE(ClickThroughRate, 0) <> 0 OR COALESCE(CPRMarketDemandPartnerSpendInUSD, 0) <> 0
+   OR COALESCE(CPRMarketPublisherRevenueInUSD, 0) <> 0 OR COALESCE(RevenuePerImpression, 0) <> 0
+   OR COALESCE(CostPerImpression, 0) <> 0 OR COALESCE(VTR, 0) <> 0 OR COALESCE(Viewability, 0) <> 0
+   OR COALESCE(ox_win_rate, 0) <> 0 OR COALESCE(pub_win_rate, 0) <> 0 OR COALESCE(bid_cpm, 0) <> 0
+   OR COALESCE(Bid_Guidance, 0) <> 0
