@@ -95,7 +95,7 @@ def stage_dimension(
     feed: DataFrame,
     category_dim: DataFrame,
     snapshot: DataFrame,
-    run_ts: dt.datetime,
+    run_ts: dt.datetime | None,
     new_uid: NewUid = random_uid,
     uid_scope: str = "row",
     clean_source: bool = False,
@@ -122,4 +122,4 @@ def stage_dimension(
     else:
         enriched = enriched.select(*values, *([row_uid] if row_uid else []))
     with_ids = stable_surrogate_key(enriched, snapshot, new_uid, uid_scope, row_uid)
-    return with_ids.select(*values, F.lit(run_ts).alias("update_time"), "UID")
+    return with_ids.select(*values, F.lit(run_ts).cast("timestamp").alias("update_time"), "UID")

@@ -80,29 +80,28 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
 
 
-def performance_base(
-    tables: Tables,
-    first: dt.date | None = None,
-    last: dt.date | None = None,
+def performance_from_groups(
+    bid_groups: DataFrame,
+    cpr_groups: DataFrame,
+    meta: DataFrame,
     options: PerformanceOptions = DEFAULT,
+    scaled: bool = False,
 ) -> DataFrame:
-    """Every performance row before the activity filter, with sums and ratios.
+    """Performance rows from bid and CPR groups, before the activity filter.
 
     One row per (distinct domain, id, app of the known-domain list, bid group,
     CPR partner or none); ``_copies`` is the number of known-domain rows
-    behind it (source feeds).
+    behind it (source feeds). With ``scaled=False`` the groups hold raw sums
+    and are multiplied here by the domain's known-domain rows (unless the
+    semi filter is chosen); with ``scaled=True`` they are final already.
     """
-    keep = day_filter(first, last)
-    devices = distinct_device_types(tables.device_type_dim)
-    bid_sums = sum_by(name_devices(tables.bid_daily.where(keep), devices), C.BID_KEYS, C.BID_MEASURES)
-    cpr_sums = sum_by(name_devices(tables.cpr_daily.where(keep), devices), C.CPR_KEYS, C.CPR_MEASURES)
-    joined = fact_to_fact_join(bid_sums, cpr_sums, options.null_safe_keys)
-    attrs = domain_attributes(distinct_domain_meta(tables.domain_app_dim))
+    joined = fact_to_fact_join(bid_groups, cpr_groups, options.null_safe_keys)
+    attrs = domain_attributes(meta)
     rows = joined.join(attrs, joined[C.FACT_DOMAIN] == attrs["domain_name"], "inner")
-    if options.domain_filter == "inner":
-        rows = scale_sums(rows, [*C.CPR_SUMS, *C.BID_SUMS], "_meta_rows")
-    elif options.domain_filter != "semi":
+    if options.domain_filter not in ("inner", "semi"):
         raise ValueError(f"unknown domain filter {options.domain_filter!r}")
+    if not scaled and options.domain_filter == "inner":
+        rows = scale_sums(rows, [*C.CPR_SUMS, *C.BID_SUMS], "_meta_rows")
     rows = ratio_metrics(rows)
     return rows.select(
         C.FACT_DOMAIN,
@@ -124,6 +123,30 @@ def performance_base(
     )
 
 
+def performance_base(
+    tables: Tables,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    options: PerformanceOptions = DEFAULT,
+) -> DataFrame:
+    """Every performance row of the days in [first, last] (all non-NULL days
+    by default) before the activity filter, with sums and ratios."""
+    keep = day_filter(first, last)
+    devices = distinct_device_types(tables.device_type_dim)
+    bid_sums = sum_by(name_devices(tables.bid_daily.where(keep), devices), C.BID_KEYS, C.BID_MEASURES)
+    cpr_sums = sum_by(name_devices(tables.cpr_daily.where(keep), devices), C.CPR_KEYS, C.CPR_MEASURES)
+    meta = distinct_domain_meta(tables.domain_app_dim)
+    return performance_from_groups(bid_sums, cpr_sums, meta, options, scaled=False)
+
+
+def performance_from_rollups(
+    bid_groups: DataFrame, cpr_groups: DataFrame, lookups: Tables, options: PerformanceOptions = DEFAULT
+) -> DataFrame:
+    """Performance rows (before the activity filter) from finished rollups."""
+    meta = distinct_domain_meta(lookups.domain_app_dim)
+    return performance_from_groups(bid_groups, cpr_groups, meta, options, scaled=True)
+
+
 def stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The 39 fact columns with both audit stamps set to the run's instant."""
     return df.withColumns({"created_at": F.lit(run_ts), "last_modified_at": F.lit(run_ts)}).select(
