@@ -29,6 +29,7 @@ def duck(tables_root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    """Comparable form of one value: floats to 12 significant digits, UTC-naive times."""
     if v is None:
         return None
     if isinstance(v, float):
@@ -36,7 +37,7 @@ def _norm(v):
             return "nan"
         return float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return v.quantize(decimal.Decimal("0.01")) if v == v.to_integral_value() or True else v
+        return v.quantize(decimal.Decimal("0.01"))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
