@@ -156,13 +156,14 @@ def stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def performance_rows(
     tables: Tables,
-    first: dt.date,
-    last: dt.date,
+    first: dt.date | None,
+    last: dt.date | None,
     run_ts: dt.datetime,
     options: PerformanceOptions = DEFAULT,
 ) -> DataFrame:
-    """The performance fact rows of the days in [first, last]. ReportDay is in
-    every group and join key, so this equals the union of single-day runs."""
+    """The performance fact rows of the days in [first, last] (every day when
+    both are None). ReportDay is in every group and join key, so this equals
+    the union of single-day runs."""
     return stamped(performance_base(tables, first, last, options).where(is_active()), run_ts)
 
 

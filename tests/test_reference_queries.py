@@ -15,8 +15,11 @@ from adgrain.plans import audits, dimension, performance
 from adgrain.plans import reference_sql as R
 from adgrain.plans.performance import ALL_FIXES, NULL_SAFE_KEYS, SEMI_FILTER
 
+from adgrain.sources.tables import Tables
+
 from .compare import assert_same, duck
 from .conftest import tables_dir
+from .frames import md5_uid
 
 RUN_TS = dt.datetime(2025, 4, 14, 6, 0, tzinfo=dt.timezone.utc)
 TS = "2025-04-14 06:00:00"
@@ -75,6 +78,16 @@ CASES = {
     "missed_null_fills": (audits.missed_null_fills, R.MISSED_NULL_FILLS, {}),
     "merge_conflict_check": (audits.merge_conflict_check, R.MERGE_CONFLICT_CHECK, {}),
     "domain_dim_change_summary": (audits.domain_dim_change_summary, R.DOMAIN_DIM_CHANGE_SUMMARY, {}),
+    "staged_rows_md5_ids": (
+        lambda s, d: dimension.stage(Tables(s, d), Tables(s, d).domain_category_dim, RUN_TS, new_uid=md5_uid),
+        R.STAGED_ROWS_MD5_IDS,
+        {"run_ts": TS},
+    ),
+    "next_snapshot_md5_ids": (
+        lambda s, d: dimension.next_snapshot(Tables(s, d), Tables(s, d).domain_category_dim, RUN_TS, new_uid=md5_uid),
+        R.NEXT_SNAPSHOT_MD5_IDS,
+        {"run_ts": TS},
+    ),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(tables_dir(f)) or f == "sf0.01"]
@@ -95,4 +108,4 @@ def test_matches_reference(spark, case, folder):
 
 
 # Queries that must fail when a row to be updated has several staged partners.
-FAIL_WHEN_AMBIGUOUS = {"merge_update_changed"}
+FAIL_WHEN_AMBIGUOUS = {"merge_update_changed", "next_snapshot_md5_ids"}
