@@ -43,7 +43,8 @@ def category_lookup(tokens: DataFrame, category_dim: DataFrame, token_col: str =
     categories = broadcast_if_small(
         category_dim.select(F.col("UID").cast("string").alias("_category_text"), *C.CATEGORY_ATTRS).where(
             F.col("_category_text").isNotNull()
-        )
+        ),
+        source=category_dim,
     )
     joined = tokens.join(categories, tokens[token_col] == categories["_category_text"], "left")
     return joined.drop("_category_text")

@@ -13,13 +13,15 @@ from adgrain import columns as C
 LOOKUP_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    lookup is unexpectedly large.
+    ``source`` is a table that ``df`` cannot outgrow (``df`` filters, projects
+    or deduplicates it); counting the source is a plain scan. The check reads
+    at most ``max_rows + 1`` rows, so it stays cheap when the lookup is
+    unexpectedly large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if (source if source is not None else df).limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -36,15 +38,22 @@ def distinct_device_types(device_type_dim: DataFrame) -> DataFrame:
     return device_type_dim.select("id", "type_name").distinct()
 
 
-def name_devices(fact: DataFrame, devices: DataFrame) -> DataFrame:
-    """Replace the device id by its type name, once per distinct name.
+def device_lookup(device_type_dim: DataFrame) -> DataFrame:
+    """The distinct (id, type_name) pairs as a join side, broadcast when the
+    lookup is small enough."""
+    pairs = distinct_device_types(device_type_dim).select(
+        F.col("id").alias("_device_id"), F.col("type_name").alias("_device_name")
+    )
+    return broadcast_if_small(pairs, source=device_type_dim)
+
+
+def name_devices(fact: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Replace the device id by its type name, once per distinct name, using a
+    ``device_lookup``.
 
     Unknown and NULL ids get a NULL name, an id with two names gives two rows,
     and ids sharing a name become one value.
     """
-    lookup = broadcast_if_small(
-        devices.select(F.col("id").alias("_device_id"), F.col("type_name").alias("_device_name"))
-    )
     named = fact.join(lookup, fact[C.DEVICE] == lookup["_device_id"], "left")
     return named.withColumn(C.DEVICE, F.col("_device_name")).drop("_device_id", "_device_name")
 

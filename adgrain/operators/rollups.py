@@ -41,7 +41,8 @@ def rollup(
 
     The result equals joining every fact row to each known-domain row of its
     domain before summing (``domain_filter='inner'``; a domain with n rows gets
-    n times its sums) or keeping it once (``'semi'``). Rows are summed first
+    n times its sums) or keeping it once (``'semi'``). ``devices`` is a
+    ``device_lookup``. Rows are summed first
     and joined to one row per domain afterwards, so the large fact is never
     repeated or shuffled by domain.
     """

@@ -19,6 +19,7 @@ from adgrain.functions import trim_whitespace
 from adgrain.operators.dimensions import explode_categories
 from adgrain.operators.lookups import (
     broadcast_if_small,
+    device_lookup,
     distinct_device_types,
     distinct_domain_meta,
 )
@@ -161,7 +162,10 @@ def unmatched_category_tokens(spark: SparkSession, tables_root: str) -> DataFram
     tables = Tables(spark, tables_root)
     tokens = explode_categories(tables.domain_source).select(C.DOMAIN, C.CATEGORY_ID)
     ids = broadcast_if_small(
-        tables.category_dim.select(F.col("UID").cast("string").alias("_id_text")).where(F.col("_id_text").isNotNull()).distinct()
+        tables.category_dim.select(F.col("UID").cast("string").alias("_id_text"))
+        .where(F.col("_id_text").isNotNull())
+        .distinct(),
+        source=tables.category_dim,
     )
     unmatched = tokens.join(ids, tokens[C.CATEGORY_ID] == ids["_id_text"], "left_anti")
     per_token = unmatched.groupBy(C.CATEGORY_ID).agg(
@@ -250,7 +254,7 @@ def device_type_anomalies(spark: SparkSession, tables_root: str) -> DataFrame:
         .groupBy("device_id")
         .agg(F.sum("cpr_rows").alias("cpr_rows"), F.sum("bid_rows").alias("bid_rows"))
     )
-    joined = both.join(broadcast_if_small(names), both["device_id"] == names["_id"], "left")
+    joined = both.join(broadcast_if_small(names, source=tables.device_type_dim), both["device_id"] == names["_id"], "left")
     found = F.coalesce(F.col("_names"), F.array().cast("array<string>"))
     status = (
         F.when(F.size(found) == 0, "unknown")
@@ -263,7 +267,7 @@ def device_type_anomalies(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def _rollups(tables: Tables):
     meta = distinct_domain_meta(tables.domain_app_dim)
-    devices = distinct_device_types(tables.device_type_dim)
+    devices = device_lookup(tables.device_type_dim)
     return bid_rollup(tables.bid_daily, meta, devices), cpr_rollup(tables.cpr_daily, meta, devices)
 
 
@@ -305,7 +309,7 @@ def approx_bid_cpm_quantiles(spark: SparkSession, tables_root: str, accuracy: in
     """
     tables = Tables(spark, tables_root)
     meta = distinct_domain_meta(tables.domain_app_dim)
-    devices = distinct_device_types(tables.device_type_dim)
+    devices = device_lookup(tables.device_type_dim)
     groups = ratio_metrics(bid_rollup(tables.bid_daily, meta, devices), ["bid_cpm"]).where(F.col("bid_cpm").isNotNull())
     q = F.percentile_approx("bid_cpm", [0.5, 0.9], accuracy)
     per_day = groups.groupBy(C.DAY).agg(F.count(F.lit(1)).alias("value_count"), q.alias("_q"))

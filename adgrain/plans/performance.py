@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from adgrain import columns as C
 from adgrain.operators.lookups import (
-    distinct_device_types,
+    device_lookup,
     distinct_domain_meta,
     known_domain_join,
     name_devices,
@@ -132,7 +132,7 @@ def performance_base(
     """Every performance row of the days in [first, last] (all non-NULL days
     by default) before the activity filter, with sums and ratios."""
     keep = day_filter(first, last)
-    devices = distinct_device_types(tables.device_type_dim)
+    devices = device_lookup(tables.device_type_dim)
     bid_sums = sum_by(name_devices(tables.bid_daily.where(keep), devices), C.BID_KEYS, C.BID_MEASURES)
     cpr_sums = sum_by(name_devices(tables.cpr_daily.where(keep), devices), C.CPR_KEYS, C.CPR_MEASURES)
     meta = distinct_domain_meta(tables.domain_app_dim)
@@ -236,7 +236,7 @@ def fact_row_copies(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def _lookups(tables: Tables):
-    return distinct_domain_meta(tables.domain_app_dim), distinct_device_types(tables.device_type_dim)
+    return distinct_domain_meta(tables.domain_app_dim), device_lookup(tables.device_type_dim)
 
 
 def all_days_cpr_rollup(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -263,7 +263,7 @@ def bid_rows_of_known_domains(spark: SparkSession, tables_root: str) -> DataFram
 
 def bid_rows_with_device_names(spark: SparkSession, tables_root: str) -> DataFrame:
     tables = Tables(spark, tables_root)
-    return name_devices(tables.bid_daily, distinct_device_types(tables.device_type_dim))
+    return name_devices(tables.bid_daily, device_lookup(tables.device_type_dim))
 
 
 def bid_groups_with_domain_attrs(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from adgrain import columns as C
-from adgrain.operators.lookups import distinct_device_types, distinct_domain_meta, domain_multiplicity, name_devices
+from adgrain.operators.lookups import device_lookup, distinct_domain_meta, domain_multiplicity, name_devices
 from adgrain.operators.metrics import is_active
 from adgrain.operators.rollups import scale_sums
 from adgrain.plans.performance import DEFAULT, PerformanceOptions, performance_from_rollups, stamped
@@ -72,7 +72,7 @@ def rollup_stream(stream: DataFrame, lookups: Tables, spec: FactRollup, domain_f
     """
     factor = domain_multiplicity(distinct_domain_meta(lookups.domain_app_dim))
     known = stream.join(factor, stream[C.FACT_DOMAIN] == factor["domain_name"], "inner").drop("domain_name")
-    named = name_devices(known, distinct_device_types(lookups.device_type_dim))
+    named = name_devices(known, device_lookup(lookups.device_type_dim))
     group = [*([tag] if tag else []), *spec.keys, "_meta_rows"]
     sums = named.groupBy(*group).agg(*[F.sum(src).alias(out) for src, out in spec.measures])
     if domain_filter == "inner":

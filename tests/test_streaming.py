@@ -42,7 +42,7 @@ def test_bid_rollup_stream_with_late_files_and_restarts(spark, scratch):
     # A restart with nothing new changes nothing.
     run_to_end(S.start_rollup(spark, source, root, S.BID, f"{scratch}/changes", f"{scratch}/ckpt"))
     meta = P.distinct_domain_meta(tables.domain_app_dim)
-    devices = P.distinct_device_types(tables.device_type_dim)
+    devices = P.device_lookup(tables.device_type_dim)
     want = P.bid_rollup(spark.read.parquet(source), meta, devices)
     got = S.read_rollup(spark, f"{scratch}/changes", S.BID)
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
