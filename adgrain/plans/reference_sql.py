@@ -553,3 +553,56 @@ def statement(name: str) -> str:
         raise KeyError(name)
     return value
 
+
+
+# --- reports ----------------------------------------------------------------------------
+
+# Identical fact rows delivered more than once, per table and day.
+DUPLICATE_FACT_DELIVERIES = """WITH cc AS (
+    SELECT RewrittenPageURLDomain, ReportDay, IABDistributionChannel, IABMediaSubtype, UserGeoCountry,
+           IABDeviceType, PublisherAccountID, VideoPlcmt, IsDirect, Clicks, ImpressionsWithClickMacro,
+           CPRMarketDemandPartnerSpendInUSD, CPRMarketPublisherRevenueInUSD, CPRMarketImpressions,
+           CPRMarketRequests, CPRAllRequests, CPRExchangeFills, CPRPrivateMarketImpressions, COUNT(*) AS copies
+    FROM cpr_daily GROUP BY ALL HAVING COUNT(*) > 1
+), bb AS (
+    SELECT RewrittenPageURLDomain, ReportDay, IABDistributionChannel, IABMediaSubtype, UserGeoCountry,
+           IABDeviceType, PublisherAccountID, CompleteFirstOccurrence, StartFirstOccurrence, Viewables,
+           ViewabilityMeasures, Fills, NonZeroBids, Impressions, DealVolumeDealInfo, NonZeroBidsValueInUSD,
+           SpendInUSD, COUNT(*) AS copies
+    FROM bid_daily GROUP BY ALL HAVING COUNT(*) > 1
+)
+SELECT 'cpr_daily' AS fact_table, ReportDay, COUNT(*) AS repeated_rows, CAST(SUM(copies - 1) AS BIGINT) AS extra_copies
+FROM cc GROUP BY ReportDay
+UNION ALL
+SELECT 'bid_daily', ReportDay, COUNT(*), CAST(SUM(copies - 1) AS BIGINT) FROM bb GROUP BY ReportDay"""
+
+# Per known domain and day, every fact row counted once.
+DOMAIN_DAILY_TOTALS = """WITH known AS (SELECT DISTINCT domain_name FROM domain_app_dim),
+b AS (
+    SELECT RewrittenPageURLDomain, ReportDay, CAST(SUM(Impressions) AS BIGINT) AS Impressions,
+           CAST(SUM(Fills) AS BIGINT) AS Fills, CAST(SUM(NonZeroBids) AS BIGINT) AS NonZeroBids,
+           CAST(SUM(NonZeroBidsValueInUSD) AS DECIMAL(28,2)) AS NonZeroBidsValueInUSD,
+           CAST(SUM(SpendInUSD) AS DECIMAL(28,2)) AS BidSpendInUSD
+    FROM bid_daily WHERE ReportDay IS NOT NULL AND RewrittenPageURLDomain IN (SELECT domain_name FROM known)
+    GROUP BY ALL
+),
+c AS (
+    SELECT RewrittenPageURLDomain, ReportDay, CAST(SUM(Clicks) AS BIGINT) AS Clicks,
+           CAST(SUM(ImpressionsWithClickMacro) AS BIGINT) AS ImpressionsWithClickMacro,
+           CAST(SUM(CPRMarketImpressions) AS BIGINT) AS CPRMarketImpressions,
+           CAST(SUM(CPRMarketDemandPartnerSpendInUSD) AS DECIMAL(28,2)) AS CPRMarketDemandPartnerSpendInUSD,
+           CAST(SUM(CPRMarketPublisherRevenueInUSD) AS DECIMAL(28,2)) AS CPRMarketPublisherRevenueInUSD
+    FROM cpr_daily WHERE ReportDay IS NOT NULL AND RewrittenPageURLDomain IN (SELECT domain_name FROM known)
+    GROUP BY ALL
+)
+SELECT COALESCE(b.RewrittenPageURLDomain, c.RewrittenPageURLDomain) AS RewrittenPageURLDomain,
+    COALESCE(b.ReportDay, c.ReportDay) AS ReportDay,
+    b.Impressions, b.Fills, b.NonZeroBids, b.NonZeroBidsValueInUSD, b.BidSpendInUSD,
+    c.Clicks, c.ImpressionsWithClickMacro, c.CPRMarketImpressions, c.CPRMarketDemandPartnerSpendInUSD,
+    c.CPRMarketPublisherRevenueInUSD,
+    CAST(c.Clicks AS DOUBLE) / NULLIF(CAST(c.ImpressionsWithClickMacro AS DOUBLE), 0) AS ClickThroughRate,
+    CAST(c.CPRMarketPublisherRevenueInUSD AS DOUBLE) / NULLIF(CAST(c.CPRMarketImpressions AS DOUBLE), 0) AS RevenuePerImpression,
+    CAST(b.Fills AS DOUBLE) / NULLIF(CAST(b.NonZeroBids AS DOUBLE), 0) AS ox_win_rate,
+    CAST(b.Impressions AS DOUBLE) / NULLIF(CAST(b.Fills AS DOUBLE), 0) AS pub_win_rate,
+    CAST(b.NonZeroBidsValueInUSD AS DOUBLE) / NULLIF(CAST(b.NonZeroBids AS DOUBLE), 0) AS bid_cpm
+FROM b FULL JOIN c ON b.RewrittenPageURLDomain = c.RewrittenPageURLDomain AND b.ReportDay = c.ReportDay"""

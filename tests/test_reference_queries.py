@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from adgrain.plans import audits, dimension, performance
+from adgrain.plans import audits, dimension, performance, reports
 from adgrain.plans import reference_sql as R
 from adgrain.plans.performance import ALL_FIXES, NULL_SAFE_KEYS, SEMI_FILTER
 
@@ -78,6 +78,8 @@ CASES = {
     "missed_null_fills": (audits.missed_null_fills, R.MISSED_NULL_FILLS, {}),
     "merge_conflict_check": (audits.merge_conflict_check, R.MERGE_CONFLICT_CHECK, {}),
     "domain_dim_change_summary": (audits.domain_dim_change_summary, R.DOMAIN_DIM_CHANGE_SUMMARY, {}),
+    "duplicate_fact_deliveries": (reports.duplicate_fact_deliveries, R.DUPLICATE_FACT_DELIVERIES, {}),
+    "domain_daily_totals": (reports.domain_daily_totals, R.DOMAIN_DAILY_TOTALS, {}),
     "staged_rows_md5_ids": (
         lambda s, d: dimension.stage(Tables(s, d), Tables(s, d).domain_category_dim, RUN_TS, new_uid=md5_uid),
         R.STAGED_ROWS_MD5_IDS,
