@@ -12,9 +12,15 @@ def _c(col: Column | str) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator in double; NULL if either side is NULL or the
-    denominator is zero, and NULL instead of an infinite overflow."""
-    q = F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double"))
-    return F.when(F.abs(q) != F.lit(float("inf")), q)
+    denominator is zero.
+
+    For integer and decimal inputs the quotient stays finite: a decimal is
+    below 1e38 in magnitude and a non-zero denominator is at least 1e-38, far
+    inside the double range.
+    """
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(f"try_divide(CAST(`{numerator}` AS DOUBLE), CAST(`{denominator}` AS DOUBLE))")
+    return F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double"))
 
 
 def percent(numerator: Column | str, denominator: Column | str) -> Column:
@@ -25,3 +31,8 @@ def percent(numerator: Column | str, denominator: Column | str) -> Column:
 def is_nonzero(col: Column | str) -> Column:
     """True when the value is non-NULL and not zero (negatives count)."""
     return F.coalesce(_c(col) != F.lit(0), F.lit(False))
+
+
+def any_nonzero(columns: list[str]) -> Column:
+    """True when some named column is non-NULL and not zero, as one expression."""
+    return F.expr(" OR ".join(f"coalesce(`{c}` != 0, false)" for c in columns))

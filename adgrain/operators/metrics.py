@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 
-from adgrain.functions import is_nonzero, percent, ratio
+from adgrain.functions import any_nonzero, percent, ratio
 
 # name -> (numerator, denominator, percent?)
 RATIOS = {
@@ -42,7 +39,8 @@ def ratio_metrics(df: DataFrame, names: list[str] | None = None) -> DataFrame:
 
 
 def is_active(columns: list[str] = ACTIVITY_COLUMNS):
-    return reduce(or_, [is_nonzero(c) for c in columns])
+    """Some listed value is non-NULL and non-zero."""
+    return any_nonzero(columns)
 
 
 def filter_any_nonzero(df: DataFrame, columns: list[str] = ACTIVITY_COLUMNS) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +22,8 @@ def scale_sums(df: DataFrame, sums: list[str], factor: str) -> DataFrame:
     Exact for integers and decimals, so summing n copies of every row equals
     n times the sum of the rows.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: (F.col(c) * F.col(factor)).cast(types[c]) for c in sums})
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.withColumns({c: F.expr(f"CAST(`{c}` * `{factor}` AS {types[c]})") for c in sums})
 
 
 def rollup(
@@ -84,13 +81,11 @@ def attach_domain_attrs(bid_groups: DataFrame, meta: DataFrame) -> DataFrame:
 def fact_to_fact_join(bid_groups: DataFrame, cpr_groups: DataFrame, null_safe: bool = False) -> DataFrame:
     """Each bid group with every CPR group equal on the seven shared keys, or
     once with NULL CPR columns. NULL equals nothing unless ``null_safe``."""
-    cpr = cpr_groups.select(
-        *[F.col(k).alias(f"_c_{k}") for k in C.BID_KEYS], *C.SLICE_KEYS, *C.CPR_SUMS
+    cpr = cpr_groups.select(*C.BID_KEYS, *C.SLICE_KEYS, *C.CPR_SUMS).withColumnsRenamed(
+        {k: f"_c_{k}" for k in C.BID_KEYS}
     )
-    if null_safe:
-        on = reduce(and_, [bid_groups[k].eqNullSafe(cpr[f"_c_{k}"]) for k in C.BID_KEYS])
-    else:
-        on = reduce(and_, [bid_groups[k] == cpr[f"_c_{k}"] for k in C.BID_KEYS])
+    equal = "<=>" if null_safe else "="
+    on = F.expr(" AND ".join(f"`{k}` {equal} `_c_{k}`" for k in C.BID_KEYS))
     joined = bid_groups.join(cpr, on, "left")
     return joined.select(*C.BID_KEYS, *C.SLICE_KEYS, *C.CPR_SUMS, *C.BID_SUMS)
 

@@ -82,9 +82,19 @@ def next_snapshot(
     run_ts: dt.datetime,
     options: RefreshOptions = DEFAULT,
     new_uid: NewUid = random_uid,
+    materialize: bool = False,
 ) -> DataFrame:
-    """The dimension after one refresh of ``snapshot`` (lazy)."""
+    """The dimension after one refresh of ``snapshot``.
+
+    With ``materialize`` the staged rows are checkpointed to the session's
+    checkpoint directory first: the merge reads them twice (partner summary
+    and inserts), so they are computed once, their minted ids are fixed before
+    either branch reads them, and a lost executor recomputes from the
+    checkpoint instead of minting different ids.
+    """
     staged = stage(tables, snapshot, run_ts, options, new_uid)
+    if materialize:
+        staged = staged.checkpoint(eager=True)
     return merge_upsert(snapshot, staged, run_ts, options.null_safe_changes)
 
 
@@ -109,7 +119,8 @@ def refresh_dimension(
     store = SnapshotStore(spark, store_root, DIMENSION_SCHEMA)
     default = spark.read.schema(DIMENSION_SCHEMA).parquet(first_snapshot) if first_snapshot else None
     previous = store.read(default)
-    return store.write(next_snapshot(tables, previous, run_ts, options, new_uid), run_ts)
+    materialize = spark.sparkContext.getCheckpointDir() is not None
+    return store.write(next_snapshot(tables, previous, run_ts, options, new_uid, materialize), run_ts)
 
 
 def staged_rows(spark: SparkSession, tables_root: str, run_ts: dt.datetime) -> DataFrame:

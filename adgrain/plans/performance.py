@@ -135,7 +135,9 @@ def performance_base(
     devices = device_lookup(tables.device_type_dim)
     bid_sums = sum_by(name_devices(tables.bid_daily.where(keep), devices), C.BID_KEYS, C.BID_MEASURES)
     cpr_sums = sum_by(name_devices(tables.cpr_daily.where(keep), devices), C.CPR_KEYS, C.CPR_MEASURES)
-    meta = distinct_domain_meta(tables.domain_app_dim)
+    # One shuffle by domain serves the distinct, the per-(domain, id, app)
+    # count and the per-domain window of the known-domain list.
+    meta = distinct_domain_meta(tables.domain_app_dim.repartition("domain_name"))
     return performance_from_groups(bid_sums, cpr_sums, meta, options, scaled=False)
 
 
