@@ -1,6 +1,6 @@
 """Column-level helpers built from ``pyspark.sql.functions`` only."""
 
-from adgrain.functions.compare import differs, differs_null_safe, keys_equal
+from adgrain.functions.compare import differs
 from adgrain.functions.numeric import any_nonzero, is_nonzero, percent, ratio
 from adgrain.functions.text import WHITESPACE, split_list, trim_whitespace
 
@@ -8,9 +8,7 @@ __all__ = [
     "WHITESPACE",
     "any_nonzero",
     "differs",
-    "differs_null_safe",
     "is_nonzero",
-    "keys_equal",
     "percent",
     "ratio",
     "split_list",

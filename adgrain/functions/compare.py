@@ -1,11 +1,8 @@
-"""Comparison helpers used by the dimension merge and the fact joins."""
+"""Comparison helper shared by the dimension merge queries."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -13,18 +10,3 @@ def differs(left: Column, right: Column) -> Column:
     """A change in the refresh's default sense: both sides non-NULL and unequal.
     NULL on either side is never a change."""
     return F.coalesce(left != right, F.lit(False))
-
-
-def differs_null_safe(left: Column, right: Column) -> Column:
-    """A change that treats NULL as a value: exactly one side NULL, or both
-    non-NULL and unequal."""
-    return ~left.eqNullSafe(right)
-
-
-def keys_equal(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool = False) -> Column:
-    """Join condition over ``keys``; NULL matches nothing unless ``null_safe``."""
-    if null_safe:
-        parts = [left[k].eqNullSafe(right[k]) for k in keys]
-    else:
-        parts = [left[k] == right[k] for k in keys]
-    return reduce(and_, parts)

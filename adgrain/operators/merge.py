@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgrain import columns as C
+from adgrain.functions import differs
 
 MATCHES = "_staged_matches"
 CHANGED = "_changed"
@@ -160,7 +161,7 @@ def merge_match_pairs(snapshot: DataFrame, staged: DataFrame, tracked=C.TRACKED)
     s = staged.select(*[F.col(k).alias(f"_s_{k}") for k in C.DIM_KEYS], *[F.col(c).alias(f"_s_{c}") for c in tracked])
     on = (snapshot[C.DOMAIN] == s[f"_s_{C.DOMAIN}"]) & (snapshot[C.CATEGORY_ID] == s[f"_s_{C.CATEGORY_ID}"])
     pairs = snapshot.join(s, on, "inner")
-    changed = reduce(or_, [F.coalesce(F.col(c) != F.col(f"_s_{c}"), F.lit(False)) for c in tracked])
+    changed = reduce(or_, [differs(F.col(c), F.col(f"_s_{c}")) for c in tracked])
     return pairs.select(C.DOMAIN, C.CATEGORY_ID, F.col("uid").alias("snapshot_uid"), changed.alias("changed"))
 
 

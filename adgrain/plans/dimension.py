@@ -12,7 +12,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adgrain import columns as C
 from adgrain.operators.dimensions import (
@@ -172,22 +171,3 @@ def rows_inserted(spark: SparkSession, tables_root: str, run_ts: dt.datetime) ->
 def rows_untouched(spark: SparkSession, tables_root: str) -> DataFrame:
     snapshot, staged = _snapshot_and_staged(spark, tables_root)
     return merge_keep_rest(snapshot, staged)
-
-
-def empty_dimension(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], DIMENSION_SCHEMA)
-
-
-def initial_dimension(spark: SparkSession, tables_root: str, run_ts: dt.datetime) -> DataFrame:
-    """The first snapshot, built from the feed and the lookup alone (lazy)."""
-    return next_snapshot(Tables(spark, tables_root), empty_dimension(spark), run_ts)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(path)
-
-
-def with_uid_check(df: DataFrame) -> DataFrame:
-    """Rows whose uid is not in UUID form raise (for freshly minted ids)."""
-    pattern = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-    return df.where(F.when(~F.col("uid").rlike(pattern), F.raise_error(F.lit("uid not a UUID"))).otherwise(True))

@@ -386,22 +386,44 @@ _TOKENS = f"""tokens AS (
 
 _ENRICHED = """enriched AS (
     SELECT t.DOMAIN_NAME, t.METACATEGORY_ID, c.METACATEGORY_NAME, c.METACATEGORY_DESCRIPTION,
-           c.METACATEGORY_CODE, t.IAB2_TIER_1_NAME, t.IAB2_TIER_2_NAME, t.IAB2_TIER_3_NAME, t.IAB2_TIER_4_NAME
+           c.METACATEGORY_CODE, t.IAB2_TIER_1_NAME, t.IAB2_TIER_2_NAME, t.IAB2_TIER_3_NAME, t.IAB2_TIER_4_NAME,
+           t.METACATEGORY AS source_list
     FROM tokens t LEFT JOIN category_dim c ON t.METACATEGORY_ID = CAST(c.UID AS VARCHAR)
 )"""
 
-_STAGED = """known_uids AS (
-    SELECT DISTINCT DOMAIN_NAME, uid FROM domain_category_dim WHERE uid IS NOT NULL
-),
+_VALUES9 = "DOMAIN_NAME, METACATEGORY_ID, " + ", ".join(TRACKED)
+
+
+def _staged_cte(clean: bool = False, domain_uid: bool = False) -> str:
+    """Staged rows; new ids are md5(domain | token), or md5(domain | list) per
+    feed row when one id is kept per domain."""
+    row_uid = "md5(COALESCE(DOMAIN_NAME, '') || '|' || COALESCE(source_list, ''))" if domain_uid else "NULL"
+    rows = f"SELECT {_VALUES9}, {row_uid} AS row_uid FROM enriched"
+    if clean:
+        rows = f"SELECT {_VALUES9}, MIN(row_uid) AS row_uid FROM ({rows}) WHERE DOMAIN_NAME IS NOT NULL GROUP BY ALL"
+    if domain_uid:
+        known = "SELECT DOMAIN_NAME, MIN(uid) AS uid FROM domain_category_dim WHERE uid IS NOT NULL GROUP BY DOMAIN_NAME"
+        fallback = "r.row_uid"
+    else:
+        known = "SELECT DISTINCT DOMAIN_NAME, uid FROM domain_category_dim WHERE uid IS NOT NULL"
+        fallback = "md5(COALESCE(r.DOMAIN_NAME, '') || '|' || r.METACATEGORY_ID)"
+    return f"""known_uids AS ({known}),
 staged AS (
-    SELECT e.*, COALESCE(k.uid, md5(COALESCE(e.DOMAIN_NAME, '') || '|' || e.METACATEGORY_ID)) AS UID
-    FROM enriched e LEFT JOIN known_uids k ON e.DOMAIN_NAME = k.DOMAIN_NAME
+    SELECT r.DOMAIN_NAME, r.METACATEGORY_ID, {", ".join("r." + c for c in TRACKED)},
+           COALESCE(k.uid, {fallback}) AS UID
+    FROM ({rows}) r LEFT JOIN known_uids k ON r.DOMAIN_NAME = k.DOMAIN_NAME
 )"""
 
 
-def _pairs() -> str:
+_STAGED = _staged_cte()
+
+
+def _pairs(null_safe: bool = False) -> str:
     sel = ", ".join(f"s.{c} AS s_{c}" for c in TRACKED)
-    flags = ", ".join(f"COALESCE(t.{c} <> s.{c}, FALSE) AS ch_{c}" for c in TRACKED)
+    if null_safe:
+        flags = ", ".join(f"(t.{c} IS DISTINCT FROM s.{c}) AS ch_{c}" for c in TRACKED)
+    else:
+        flags = ", ".join(f"COALESCE(t.{c} <> s.{c}, FALSE) AS ch_{c}" for c in TRACKED)
     per_col = ", ".join(f"bool_or(ch_{c}) AS any_{c}, bool_or(s_{c} IS NOT NULL) AS has_{c}" for c in TRACKED)
     any_change = " OR ".join(f"ch_{c}" for c in TRACKED)
     return f"""snap AS (SELECT *, row_number() OVER () AS rid FROM domain_category_dim),
@@ -415,7 +437,11 @@ per_row AS (
 )"""
 
 
-_DIM_CTES = f"WITH {_TOKENS},\n{_ENRICHED},\n{_STAGED},\n{_pairs()}\n"
+def _dimension_ctes(null_safe: bool = False, clean: bool = False, domain_uid: bool = False) -> str:
+    return f"WITH {_TOKENS},\n{_ENRICHED},\n{_staged_cte(clean, domain_uid)},\n{_pairs(null_safe)}\n"
+
+
+_DIM_CTES = _dimension_ctes()
 _DIM12 = """DOMAIN_NAME, METACATEGORY_ID, METACATEGORY_NAME, METACATEGORY_DESCRIPTION, METACATEGORY_CODE,
     IAB2_TIER_1_NAME, IAB2_TIER_2_NAME, IAB2_TIER_3_NAME, IAB2_TIER_4_NAME, created_at, last_modified_at, uid"""
 
@@ -534,8 +560,10 @@ SELECT snapshot_rows, updated_rows, snapshot_rows - updated_rows AS unchanged_ro
     snapshot_rows + inserted_rows AS result_rows, would_fail
 FROM counts"""
 
-# The next snapshot of one default refresh at run_ts, new ids as md5(domain | token).
-NEXT_SNAPSHOT_MD5_IDS = _DIM_CTES + f"""SELECT t.DOMAIN_NAME, t.METACATEGORY_ID,
+def _next_snapshot(null_safe: bool = False, clean: bool = False, domain_uid: bool = False) -> str:
+    inserted = """SELECT * FROM staged s WHERE NOT EXISTS (
+    SELECT 1 FROM domain_category_dim t WHERE t.DOMAIN_NAME = s.DOMAIN_NAME AND t.METACATEGORY_ID = s.METACATEGORY_ID)"""
+    return _dimension_ctes(null_safe, clean, domain_uid) + f"""SELECT t.DOMAIN_NAME, t.METACATEGORY_ID,
     {", ".join(f"CASE WHEN r.changed THEN p.s_{c} ELSE t.{c} END AS {c}" for c in TRACKED)},
     t.created_at, CASE WHEN r.changed THEN TIMESTAMP '{{run_ts}}' ELSE t.last_modified_at END AS last_modified_at,
     t.uid
@@ -543,17 +571,27 @@ FROM snap t LEFT JOIN per_row r ON t.rid = r.rid LEFT JOIN pairs p ON p.rid = t.
 UNION ALL
 SELECT DOMAIN_NAME, METACATEGORY_ID, {", ".join(TRACKED)},
     TIMESTAMP '{{run_ts}}', TIMESTAMP '{{run_ts}}', UID
-FROM ({_INSERTED})"""
+FROM ({inserted})"""
 
 
-def statement(name: str) -> str:
-    """The reference statement called ``name`` (a constant of this module)."""
-    value = globals()[name]
-    if not isinstance(value, str):
-        raise KeyError(name)
-    return value
+def _would_fail(null_safe: bool = False, clean: bool = False, domain_uid: bool = False) -> str:
+    return _dimension_ctes(null_safe, clean, domain_uid) + (
+        "SELECT COALESCE(bool_or(changed AND matches > 1), FALSE) AS would_fail FROM per_row"
+    )
 
 
+# The next snapshot of one refresh at run_ts, each variant; new ids as md5 (see _staged_cte).
+NEXT_SNAPSHOT_MD5_IDS = _next_snapshot()
+NEXT_SNAPSHOT_NULL_SAFE_MD5_IDS = _next_snapshot(null_safe=True)
+NEXT_SNAPSHOT_CLEAN_SOURCE_MD5_IDS = _next_snapshot(clean=True)
+NEXT_SNAPSHOT_DOMAIN_UID_MD5_IDS = _next_snapshot(domain_uid=True)
+NEXT_SNAPSHOT_ALL_FIXES_MD5_IDS = _next_snapshot(null_safe=True, clean=True, domain_uid=True)
+# Whether that refresh fails: a changed snapshot row with several staged partners.
+WOULD_FAIL = _would_fail()
+WOULD_FAIL_NULL_SAFE = _would_fail(null_safe=True)
+WOULD_FAIL_CLEAN_SOURCE = _would_fail(clean=True)
+WOULD_FAIL_DOMAIN_UID = _would_fail(domain_uid=True)
+WOULD_FAIL_ALL_FIXES = _would_fail(null_safe=True, clean=True, domain_uid=True)
 
 # --- reports ----------------------------------------------------------------------------
 

@@ -19,7 +19,7 @@ from adgrain.sources.tables import Tables
 
 from .compare import assert_same, duck
 from .conftest import tables_dir
-from .frames import md5_uid
+from .frames import md5_row_uid, md5_uid
 
 RUN_TS = dt.datetime(2025, 4, 14, 6, 0, tzinfo=dt.timezone.utc)
 TS = "2025-04-14 06:00:00"
@@ -85,11 +85,26 @@ CASES = {
         R.STAGED_ROWS_MD5_IDS,
         {"run_ts": TS},
     ),
-    "next_snapshot_md5_ids": (
-        lambda s, d: dimension.next_snapshot(Tables(s, d), Tables(s, d).domain_category_dim, RUN_TS, new_uid=md5_uid),
-        R.NEXT_SNAPSHOT_MD5_IDS,
-        {"run_ts": TS},
-    ),
+}
+
+
+def _refresh(options):
+    new_uid = md5_row_uid if options.uid_scope == "domain" else md5_uid
+
+    def run(spark, root):
+        tables = Tables(spark, root)
+        return dimension.next_snapshot(tables, tables.domain_category_dim, RUN_TS, options, new_uid)
+
+    return run
+
+
+# refresh variant -> (query, statement, statement telling whether it must fail)
+REFRESHES = {
+    "default": (_refresh(dimension.DEFAULT), R.NEXT_SNAPSHOT_MD5_IDS, R.WOULD_FAIL),
+    "null_safe": (_refresh(dimension.NULL_SAFE), R.NEXT_SNAPSHOT_NULL_SAFE_MD5_IDS, R.WOULD_FAIL_NULL_SAFE),
+    "clean_source": (_refresh(dimension.CLEAN_SOURCE), R.NEXT_SNAPSHOT_CLEAN_SOURCE_MD5_IDS, R.WOULD_FAIL_CLEAN_SOURCE),
+    "domain_uid": (_refresh(dimension.DOMAIN_UID), R.NEXT_SNAPSHOT_DOMAIN_UID_MD5_IDS, R.WOULD_FAIL_DOMAIN_UID),
+    "all_fixes": (_refresh(dimension.ALL_FIXES), R.NEXT_SNAPSHOT_ALL_FIXES_MD5_IDS, R.WOULD_FAIL_ALL_FIXES),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(tables_dir(f)) or f == "sf0.01"]
@@ -110,4 +125,17 @@ def test_matches_reference(spark, case, folder):
 
 
 # Queries that must fail when a row to be updated has several staged partners.
-FAIL_WHEN_AMBIGUOUS = {"merge_update_changed", "next_snapshot_md5_ids"}
+FAIL_WHEN_AMBIGUOUS = {"merge_update_changed"}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("variant", sorted(REFRESHES))
+def test_refresh_matches_reference(spark, variant, folder):
+    query, sql, fails = REFRESHES[variant]
+    root = tables_dir(folder)
+    con = duck(root)
+    if con.execute(fails).fetchone()[0]:
+        with pytest.raises(Exception, match="ambiguous dimension update"):
+            query(spark, root).collect()
+        return
+    assert assert_same(query(spark, root), con, R.bind(sql, run_ts=TS)) > 0
