@@ -26,7 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from adgrain import columns as C
-from adgrain.operators.lookups import device_lookup, distinct_domain_meta, domain_multiplicity, name_devices
+from adgrain.operators.lookups import (
+    broadcast_if_small,
+    device_lookup,
+    distinct_domain_meta,
+    domain_multiplicity,
+    name_devices,
+)
 from adgrain.operators.metrics import is_active
 from adgrain.operators.rollups import scale_sums
 from adgrain.plans.performance import DEFAULT, PerformanceOptions, performance_from_rollups, stamped
@@ -68,9 +74,13 @@ def rollup_stream(stream: DataFrame, lookups: Tables, spec: FactRollup, domain_f
     """Streaming sums of ``spec``'s measures by its keys for known domains.
 
     The factor (known-domain rows of the domain) is a group key, constant per
-    domain, so the sums are scaled after aggregating, as in batch.
+    domain, so the sums are scaled after aggregating, as in batch. Adaptive
+    execution does not re-plan micro-batches, so the factor is broadcast only
+    after a bounded size check; otherwise each batch shuffle-joins it.
     """
-    factor = domain_multiplicity(distinct_domain_meta(lookups.domain_app_dim))
+    factor = broadcast_if_small(
+        domain_multiplicity(distinct_domain_meta(lookups.domain_app_dim)), source=lookups.domain_app_dim
+    )
     known = stream.join(factor, stream[C.FACT_DOMAIN] == factor["domain_name"], "inner").drop("domain_name")
     named = name_devices(known, device_lookup(lookups.device_type_dim))
     group = [*([tag] if tag else []), *spec.keys, "_meta_rows"]
