@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,6 +41,4 @@ def spark():
 def scratch(spark):
     """A new folder for one test's writes, under the session's checkpoint directory."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    import uuid
-
     return f"{base.rstrip('/')}/test-{uuid.uuid4().hex[:12]}"

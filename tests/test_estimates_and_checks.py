@@ -64,7 +64,7 @@ def test_schema_report_on_delivered_tables(spark):
 
 
 def test_schema_report_flags_mistyped_and_missing_tables(spark, scratch):
-    # A feed whose list column has the wrong type, and no other table at all.
+    # Made up for the test: a category lookup whose id column was written as text, and no other table.
     bad = frame(spark, "category_dim", [(1, "News", None, None)]).withColumnRenamed("UID", "uid")
     bad = bad.withColumn("uid", F.col("uid").cast("string"))
     bad.write.parquet(f"{scratch}/category_dim.parquet")
