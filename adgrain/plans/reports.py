@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adgrain import columns as C
 from adgrain.operators.lookups import distinct_domain_meta, known_domain_join
 from adgrain.operators.metrics import ratio_metrics
+from adgrain.schemas import PERFORMANCE_SCHEMA
 from adgrain.sources.tables import Tables
 
 
@@ -73,3 +74,27 @@ def domain_daily_totals(spark: SparkSession, tables_root: str) -> DataFrame:
         "pub_win_rate",
         "bid_cpm",
     )
+
+
+def fact_load_audit(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Per report day of a written fact folder: rows, distinct row keys, keys
+    stored more than once, the most copies of one key and the distinct load
+    stamps.
+
+    A day loaded once holds each of the eleven identifying columns' values
+    once, so ``repeated_keys > 0`` marks a day appended more than once (a
+    rerun of the appending load) that should be reloaded with day
+    replacement.
+    """
+    fact = spark.read.schema(PERFORMANCE_SCHEMA).parquet(fact_path)
+    per_key = fact.groupBy(*C.PERFORMANCE_KEYS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_day = per_key.groupBy(C.DAY).agg(
+        F.sum("_copies").alias("fact_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.count(F.when(F.col("_copies") > 1, True)).alias("repeated_keys"),
+        F.max("_copies").alias("max_copies"),
+    )
+    stamps = fact.groupBy(C.DAY).agg(F.countDistinct("created_at").alias("load_stamps"))
+    return per_day.join(stamps, on=C.DAY, how="left").select(
+        C.DAY, "fact_rows", "distinct_keys", "repeated_keys", "max_copies", "load_stamps"
+    )

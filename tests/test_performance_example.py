@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adgrain import columns as C
 from adgrain.plans import performance as P
+from adgrain.plans.reports import fact_load_audit
 from adgrain.schemas import PERFORMANCE_SCHEMA
 from adgrain.sources.facts import append_fact, replace_report_days
 
@@ -131,3 +132,15 @@ def test_replace_leaves_other_days_and_clears_empty_days(spark, inputs, scratch)
     assert replace_report_days(empty, path, [DAY]) == [DAY]
     assert read(spark, path).where(F.col(C.DAY) == DAY).count() == 0
     assert read(spark, path).where(F.col(C.DAY) == OTHER).count() == 1
+
+
+def test_load_audit_finds_the_day_appended_twice(spark, inputs, scratch):
+    path = f"{scratch}/fact"
+    replace_report_days(P.performance_rows(inputs, DAY, OTHER, T1), path, P.days_between(DAY, OTHER))
+    append_fact(P.performance_rows(inputs, DAY, DAY, T2), path)
+    audit = {r.ReportDay: r for r in fact_load_audit(spark, path).collect()}
+    assert set(audit) == {DAY, OTHER}
+    doubled, once = audit[DAY], audit[OTHER]
+    assert (doubled.fact_rows, doubled.distinct_keys, doubled.repeated_keys, doubled.max_copies) == (8, 4, 4, 2)
+    assert doubled.load_stamps == 2
+    assert (once.fact_rows, once.distinct_keys, once.repeated_keys, once.max_copies, once.load_stamps) == (1, 1, 0, 1, 1)
