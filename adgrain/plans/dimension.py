@@ -9,6 +9,7 @@ refresh; ``RefreshOptions`` switches on its three corrections.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,19 +82,21 @@ def next_snapshot(
     run_ts: dt.datetime,
     options: RefreshOptions = DEFAULT,
     new_uid: NewUid = random_uid,
-    materialize: bool = False,
+    staged_path: str | None = None,
 ) -> DataFrame:
     """The dimension after one refresh of ``snapshot``.
 
-    With ``materialize`` the staged rows are checkpointed to the session's
-    checkpoint directory first: the merge reads them twice (partner summary
-    and inserts), so they are computed once, their minted ids are fixed before
-    either branch reads them, and a lost executor recomputes from the
-    checkpoint instead of minting different ids.
+    With ``staged_path`` the staged rows are first written there as Parquet
+    and read back. The merge reads them twice (partner summary and inserts),
+    so they are computed once, their minted ids are fixed before either branch
+    reads them, and a lost executor reads the written rows instead of minting
+    different ids.
     """
     staged = stage(tables, snapshot, run_ts, options, new_uid)
-    if materialize:
-        staged = staged.checkpoint(eager=True)
+    if staged_path:
+        schema = staged.schema
+        staged.write.mode("errorifexists").parquet(staged_path)
+        staged = snapshot.sparkSession.read.schema(schema).parquet(staged_path)
     return merge_upsert(snapshot, staged, run_ts, options.null_safe_changes)
 
 
@@ -111,15 +114,17 @@ def refresh_dimension(
     The previous snapshot is the store's current one; before the store's first
     commit it is the table at ``first_snapshot``, or empty (initial load). A
     failure, including an ambiguous update, leaves the current snapshot as it
-    was.
+    was. When the session names a checkpoint directory, the staged rows are
+    written there once (see ``next_snapshot``).
     """
     tables = Tables(spark, tables_root)
     require_valid_inputs(tables, ["domain_source", "category_dim"])
     store = SnapshotStore(spark, store_root, DIMENSION_SCHEMA)
     default = spark.read.schema(DIMENSION_SCHEMA).parquet(first_snapshot) if first_snapshot else None
     previous = store.read(default)
-    materialize = spark.sparkContext.getCheckpointDir() is not None
-    return store.write(next_snapshot(tables, previous, run_ts, options, new_uid, materialize), run_ts)
+    shared = spark.sparkContext.getCheckpointDir()
+    staged_path = f"{shared.rstrip('/')}/adgrain-staged-{uuid.uuid4().hex}" if shared else None
+    return store.write(next_snapshot(tables, previous, run_ts, options, new_uid, staged_path), run_ts)
 
 
 def staged_rows(spark: SparkSession, tables_root: str, run_ts: dt.datetime) -> DataFrame:
