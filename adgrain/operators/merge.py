@@ -22,6 +22,16 @@ from adgrain.functions import differs
 
 MATCHES = "_staged_matches"
 CHANGED = "_changed"
+AMBIGUOUS = "ambiguous dimension update"
+
+
+class AmbiguousUpdateError(RuntimeError):
+    """A snapshot row that must be updated has several staged partners."""
+
+
+def is_ambiguous_update(exc: BaseException) -> bool:
+    """Whether a failed Spark action stopped at the ambiguous-update check."""
+    return AMBIGUOUS in str(exc)
 
 
 def _lo(c: str) -> str:
@@ -82,7 +92,7 @@ def fail_on_ambiguous_update(flagged: DataFrame) -> DataFrame:
     """
     ambiguous = F.col(CHANGED) & (F.col(MATCHES) > 1)
     message = F.concat(
-        F.lit("ambiguous dimension update: key ("),
+        F.lit(f"{AMBIGUOUS}: key ("),
         F.coalesce(F.col(C.DOMAIN), F.lit("NULL")),
         F.lit(", "),
         F.coalesce(F.col(C.CATEGORY_ID), F.lit("NULL")),

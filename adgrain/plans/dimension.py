@@ -25,6 +25,8 @@ from adgrain.operators.dimensions import (
     stage_dimension,
 )
 from adgrain.operators.merge import (
+    AmbiguousUpdateError,
+    is_ambiguous_update,
     merge_insert_new,
     merge_keep_rest,
     merge_match_pairs,
@@ -114,7 +116,7 @@ def refresh_dimension(
     The previous snapshot is the store's current one; before the store's first
     commit it is the table at ``first_snapshot``, or empty (initial load). A
     failure, including an ambiguous update, leaves the current snapshot as it
-    was. When the session names a checkpoint directory, the staged rows are
+    was; an ambiguous update raises ``AmbiguousUpdateError``. When the session names a checkpoint directory, the staged rows are
     written there once (see ``next_snapshot``).
     """
     tables = Tables(spark, tables_root)
@@ -124,7 +126,12 @@ def refresh_dimension(
     previous = store.read(default)
     shared = spark.sparkContext.getCheckpointDir()
     staged_path = f"{shared.rstrip('/')}/adgrain-staged-{uuid.uuid4().hex}" if shared else None
-    return store.write(next_snapshot(tables, previous, run_ts, options, new_uid, staged_path), run_ts)
+    try:
+        return store.write(next_snapshot(tables, previous, run_ts, options, new_uid, staged_path), run_ts)
+    except Exception as exc:
+        if is_ambiguous_update(exc):
+            raise AmbiguousUpdateError(str(exc).splitlines()[0]) from exc
+        raise
 
 
 def staged_rows(spark: SparkSession, tables_root: str, run_ts: dt.datetime) -> DataFrame:

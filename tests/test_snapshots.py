@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adgrain import columns as C
+from adgrain.operators.merge import AmbiguousUpdateError
 from adgrain.plans import dimension as D
 from adgrain.schemas import DIMENSION_SCHEMA
 from adgrain.sources.snapshots import SnapshotStore
@@ -48,7 +49,7 @@ def test_failed_refresh_keeps_committed_snapshot(spark, scratch):
     assert store(spark, snapshots).current().path == path
     assert store(spark, snapshots).read().count() == 2
     # Each of the two rows now has two staged partners and a changed tier.
-    with pytest.raises(Exception, match="ambiguous dimension update"):
+    with pytest.raises(AmbiguousUpdateError, match="ambiguous dimension update"):
         D.refresh_dimension(spark, f"{scratch}/day2", snapshots, T2)
     current = store(spark, snapshots)
     assert current.current().path == path
