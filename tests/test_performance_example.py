@@ -144,3 +144,19 @@ def test_load_audit_finds_the_day_appended_twice(spark, inputs, scratch):
     assert (doubled.fact_rows, doubled.distinct_keys, doubled.repeated_keys, doubled.max_copies) == (8, 4, 4, 2)
     assert doubled.load_stamps == 2
     assert (once.fact_rows, once.distinct_keys, once.repeated_keys, once.max_copies, once.load_stamps) == (1, 1, 0, 1, 1)
+
+
+def test_stopped_reload_leaves_nothing_after_rerun(spark, inputs, scratch):
+    path = f"{scratch}/fact"
+    replace_report_days(P.performance_rows(inputs, DAY, OTHER, T1), path, P.days_between(DAY, OTHER))
+    # An attempt that stops part-way through writing DAY.
+    stopping = P.performance_rows(inputs, DAY, DAY, T2).where(
+        F.when(F.col("RewrittenPageURLDomain") == "b", F.raise_error(F.lit("attempt stopped"))).otherwise(F.lit(True))
+    )
+    with pytest.raises(Exception, match="attempt stopped"):
+        replace_report_days(stopping, path, [DAY])
+    assert read(spark, path).where(F.col(C.DAY) == DAY).count() == 4
+    replace_report_days(P.performance_rows(inputs, DAY, DAY, T2), path, [DAY])
+    day = read(spark, path).where(F.col(C.DAY) == DAY).collect()
+    assert len(day) == 4 and {r.created_at for r in day} == {naive(T2)}
+    assert read(spark, path).where(F.col(C.DAY) == OTHER).count() == 1
