@@ -101,18 +101,21 @@ def write_changes(batch: DataFrame, batch_id: int, changelog_path: str) -> None:
     )
 
 
+def _source_types() -> dict:
+    """Column types of both fact tables by name (shared key columns agree)."""
+    types = {}
+    for table in (BID.table, CPR.table):
+        types.update({f.name: f.dataType for f in input_schema(table).fields})
+    return types
+
+
 def changelog_schema(spec: FactRollup) -> StructType:
     """Schema of a rollup changelog: keys (device as name), sums, batch id."""
-    source = {f.name: f.dataType for f in input_schema(spec.table).fields} if spec.table != "both" else {}
-    if not source:
-        for t in (BID.table, CPR.table):
-            source.update({f.name: f.dataType for f in input_schema(t).fields})
-    fields = []
-    for k in spec.keys:
-        fields.append(StructField(k, StringType() if k == C.DEVICE else source[k], True))
+    source = _source_types()
+    fields = [StructField(k, StringType() if k == C.DEVICE else source[k], True) for k in spec.keys]
     for src, out in spec.measures:
-        kind = source[src]
-        fields.append(StructField(out, DecimalType(28, 2) if isinstance(kind, DecimalType) else LongType(), True))
+        summed = DecimalType(28, 2) if isinstance(source[src], DecimalType) else LongType()
+        fields.append(StructField(out, summed, True))
     fields.append(StructField(BATCH, LongType(), True))
     return StructType(fields)
 
@@ -149,18 +152,13 @@ def start_rollup(spark: SparkSession, source_dir: str, lookups_root: str, spec:
 
 
 def _tagged(stream: DataFrame, spec: FactRollup) -> DataFrame:
-    """A fact stream in the common shape of both facts, tagged with its table."""
-    out = [F.lit(spec.table).alias("fact")]
-    for k in C.CPR_KEYS:
-        out.append(F.col(k) if k in stream.columns else F.lit(None).cast("bigint" if k == "VideoPlcmt" else "boolean").alias(k))
-    for measures in (C.CPR_MEASURES, C.BID_MEASURES):
-        for src, _ in measures:
-            if src in stream.columns:
-                out.append(F.col(src))
-            else:
-                kind = "decimal(18,2)" if "USD" in src else "bigint"
-                out.append(F.lit(None).cast(kind).alias(src))
-    return stream.select(*out)
+    """A fact stream in the common shape of both facts (the nine CPR keys and
+    all measures, NULL where this fact has none), tagged with its table."""
+    types = _source_types()
+    wanted = [*C.CPR_KEYS, *[src for src, _ in C.CPR_MEASURES], *[src for src, _ in C.BID_MEASURES]]
+    present = set(stream.columns)
+    out = [F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in wanted]
+    return stream.select(F.lit(spec.table).alias("fact"), *out)
 
 
 BOTH = FactRollup("both", C.CPR_KEYS, [*C.CPR_MEASURES, *C.BID_MEASURES])
