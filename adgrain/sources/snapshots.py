@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from adgrain.schemas import struct_of
 
-MANIFEST_SCHEMA = struct_of("version bigint, path string, run_ts timestamp, committed_at timestamp")
+MANIFEST_SCHEMA = struct_of("version bigint, path string, run_ts timestamp, committed_at timestamp, label string")
 
 
 def _missing_path(exc: Exception) -> bool:
@@ -64,14 +64,15 @@ class SnapshotStore:
             return default
         return self.spark.createDataFrame([], self.schema)
 
-    def write(self, df: DataFrame, run_ts: dt.datetime) -> str:
-        """Write ``df`` as the next snapshot and commit it; returns its folder."""
+    def write(self, df: DataFrame, run_ts: dt.datetime, label: str | None = None) -> str:
+        """Write ``df`` as the next snapshot and commit it, with an optional
+        label stored in the manifest; returns its folder."""
         entry = self.current()
         version = 1 if entry is None else entry.version + 1
         path = f"{self.root}/snapshots/v{version:08d}-{uuid.uuid4().hex[:12]}"
         # errorifexists: a snapshot folder is never reused, so no input is overwritten.
         df.write.mode("errorifexists").parquet(path)
-        record = [(version, path, run_ts, dt.datetime.now(dt.timezone.utc))]
+        record = [(version, path, run_ts, dt.datetime.now(dt.timezone.utc), label)]
         self.spark.createDataFrame(record, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path
         )

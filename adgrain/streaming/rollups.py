@@ -38,6 +38,7 @@ from adgrain.operators.rollups import scale_sums
 from adgrain.plans.performance import DEFAULT, PerformanceOptions, performance_from_rollups, stamped
 from adgrain.schemas import input_schema
 from adgrain.sources.facts import replace_report_days
+from adgrain.sources.snapshots import SnapshotStore
 from adgrain.sources.tables import Tables
 
 BATCH = "batch_id"
@@ -120,9 +121,12 @@ def changelog_schema(spec: FactRollup) -> StructType:
     return StructType(fields)
 
 
-def read_rollup(spark: SparkSession, changelog_path: str, spec: FactRollup, days: list | None = None) -> DataFrame:
-    """Current value of every group (its row from the latest batch); empty
-    before the first batch."""
+def _base_store(spark: SparkSession, changelog_path: str, spec: FactRollup) -> SnapshotStore:
+    return SnapshotStore(spark, f"{changelog_path.rstrip('/')}_base", changelog_schema(spec))
+
+
+def _changes(spark: SparkSession, changelog_path: str, spec: FactRollup) -> DataFrame:
+    """The base of the last compaction plus the batches written after it."""
     schema = changelog_schema(spec)
     try:
         log = spark.read.schema(schema).parquet(changelog_path)
@@ -130,10 +134,39 @@ def read_rollup(spark: SparkSession, changelog_path: str, spec: FactRollup, days
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         log = spark.createDataFrame([], schema)
+    base = _base_store(spark, changelog_path, spec).current()
+    if base is None:
+        return log
+    newer = log.where(F.col(BATCH) > F.lit(int(base.label)))
+    return newer.unionByName(spark.read.schema(schema).parquet(base.path))
+
+
+def _latest(changes: DataFrame, spec: FactRollup) -> DataFrame:
+    latest = changes.groupBy(*spec.keys).agg(F.max_by(F.struct(*spec.sums, BATCH), F.col(BATCH)).alias("_v"))
+    return latest.select(*spec.keys, *[F.col(f"_v.{s}").alias(s) for s in [*spec.sums, BATCH]])
+
+
+def read_rollup(spark: SparkSession, changelog_path: str, spec: FactRollup, days: list | None = None) -> DataFrame:
+    """Current value of every group (its row from the latest batch); empty
+    before the first batch."""
+    changes = _changes(spark, changelog_path, spec)
     if days is not None:
-        log = log.where(F.col(C.DAY).isin(days))
-    latest = log.groupBy(*spec.keys).agg(F.max_by(F.struct(*spec.sums), F.col(BATCH)).alias("_v"))
-    return latest.select(*spec.keys, *[F.col(f"_v.{s}").alias(s) for s in spec.sums])
+        changes = changes.where(F.col(C.DAY).isin(days))
+    return _latest(changes, spec).drop(BATCH)
+
+
+def compact_rollup(spark: SparkSession, changelog_path: str, spec: FactRollup, run_ts: dt.datetime) -> int | None:
+    """Fold every batch written so far into a committed base, so that readers
+    read the base and only the batches that follow it. Returns the last
+    folded batch id (None when there is nothing to fold). The folded batch
+    folders stay in place; readers skip them by partition pruning."""
+    changes = _changes(spark, changelog_path, spec)
+    last = changes.agg(F.max(BATCH)).collect()[0][0]
+    if last is None:
+        return None
+    current = _latest(changes.where(F.col(BATCH) <= F.lit(last)), spec)
+    _base_store(spark, changelog_path, spec).write(current, run_ts, label=str(last))
+    return int(last)
 
 
 def start_rollup(spark: SparkSession, source_dir: str, lookups_root: str, spec: FactRollup, changelog_path: str,

@@ -66,3 +66,23 @@ def test_performance_stream_matches_batch(spark, scratch):
     batch_tables.cpr_daily = spark.read.parquet(cpr_src)
     want = P.performance_rows(batch_tables, None, None, T1)
     assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_compaction_keeps_the_current_rollup(spark, scratch):
+    root = tables_dir("sf0.001")
+    tables = Tables(spark, root)
+    source, changes, ckpt = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ckpt"
+    early, later, late = arrivals(tables.bid_daily)
+    for part in (early, later):
+        part.write.mode("append").parquet(source)
+        run_to_end(S.start_rollup(spark, source, root, S.BID, changes, ckpt))
+    before = Counter(S.read_rollup(spark, changes, S.BID).collect())
+    assert S.compact_rollup(spark, changes, S.BID, T1) == 1
+    assert Counter(S.read_rollup(spark, changes, S.BID).collect()) == before
+    # Batches after the compaction still apply on top of the base.
+    late.write.mode("append").parquet(source)
+    run_to_end(S.start_rollup(spark, source, root, S.BID, changes, ckpt))
+    meta = P.distinct_domain_meta(tables.domain_app_dim)
+    want = P.bid_rollup(spark.read.parquet(source), meta, P.device_lookup(tables.device_type_dim))
+    got = S.read_rollup(spark, changes, S.BID)
+    assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
