@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adgrain.llm.decontamination import benchmark_matches, words_hit
+from adgrain.llm.line_dedup import remove_repeated_lines
 from adgrain.llm.near_duplicates import near_duplicate_groups
 from adgrain.llm.packing import pack
+from adgrain.llm.quality import fit_quality, grade_documents
 from adgrain.llm.substring_dedup import remove_repeated_substrings
 
+#: Chance of the top grade from which on a document is kept.
+KEEP = 0.7
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -47,3 +52,21 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the group of near-duplicates it belongs to and whether it stands for the group."""
     return near_duplicate_groups(table(spark, root, "documents"))
+
+
+def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """The documents without runs of lines that stand earlier in the corpus."""
+    return remove_repeated_lines(table(spark, root, "documents"))
+
+
+def document_ratings(labels: DataFrame) -> DataFrame:
+    """(doc_id, grade): 2 for good and harmless documents, one less for each fault."""
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its expected grade, the chance of the top grade and whether that is enough to keep it."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    model = fit_quality(documents, document_ratings(table(spark, root, "labels")))
+    graded = grade_documents(documents, model)
+    return graded.select("doc_id", "expected_grade", "top_grade_chance", (F.col("top_grade_chance") >= KEEP).alias("kept"))
