@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adgrain.llm.decontamination import benchmark_matches, words_hit
+from adgrain.llm.html_text import main_text
+from adgrain.llm.language import fit_languages, identify_languages
 from adgrain.llm.line_dedup import remove_repeated_lines
 from adgrain.llm.near_duplicates import near_duplicate_groups
 from adgrain.llm.packing import pack
 from adgrain.llm.quality import fit_quality, grade_documents
 from adgrain.llm.substring_dedup import remove_repeated_substrings
+from adgrain.llm.token_counts import count_tokens
+from adgrain.llm.vector_search import nearest_vectors
 
 #: Chance of the top grade from which on a document is kept.
 KEEP = 0.7
@@ -70,3 +74,27 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = fit_quality(documents, document_ratings(table(spark, root, "labels")))
     graded = grade_documents(documents, model)
     return graded.select("doc_id", "expected_grade", "top_grade_chance", (F.col("top_grade_chance") >= KEEP).alias("kept"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents takes no part in the fit."""
+    documents = table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    predicted = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return count_tokens(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = main_text(table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors of largest inner product for one vector in twenty."""
+    return nearest_vectors(table(spark, root, "embeddings"), "vec_id % 20 = 0", k=20)
