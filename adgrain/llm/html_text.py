@@ -31,6 +31,8 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = ("article", "main")
+#: Share of a page's text from which on a page that has it too is a copy.
+COPIED = 0.9
 #: Parts of a URL's path that are looked at for near pages.
 PATH_PARTS = 8
 
@@ -130,8 +132,8 @@ def _without_shared(blocks: pd.Series, lines: pd.Series, others: pd.Series) -> p
     texts = []
     for block, own, other in zip(blocks, lines, others, strict=True):
         gone = set(shared_lines(list(own), list(other))) if other is not None else set()
-        # Pages that share most of their text are copies; what they share is the article.
-        if 2 * sum(len(block[k]) for k in gone) > sum(map(len, block)):
+        # Pages that share nearly all their text are copies; what they share is the article.
+        if sum(len(block[k]) for k in gone) > COPIED * sum(map(len, block)):
             gone = set()
         texts.append("\n\n".join(b for k, b in enumerate(block) if k not in gone))
     return pd.Series(texts, dtype=object)
@@ -153,7 +155,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     elements. Where a page marks its article (``article`` or ``main``), that
     is the text. Every other page is compared with the page whose URL shares
     the most path parts on the same host: the lines of their longest common
-    subsequence are template and go, unless they make up most of the page.
+    subsequence are template and go, unless they are nearly all of the page.
     White space within a block becomes one space.
 
     Null and empty pages have an empty text. Pages without a URL or without
