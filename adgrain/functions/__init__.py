@@ -1,14 +1,12 @@
 """Column-level helpers built from ``pyspark.sql.functions`` only."""
 
 from adgrain.functions.compare import differs
-from adgrain.functions.numeric import any_nonzero, is_nonzero, percent, ratio
+from adgrain.functions.numeric import percent, ratio
 from adgrain.functions.text import WHITESPACE, split_list, trim_whitespace
 
 __all__ = [
     "WHITESPACE",
-    "any_nonzero",
     "differs",
-    "is_nonzero",
     "percent",
     "ratio",
     "split_list",

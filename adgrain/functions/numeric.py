@@ -26,13 +26,3 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def percent(numerator: Column | str, denominator: Column | str) -> Column:
     """ratio(...) * 100, scaled after dividing."""
     return ratio(numerator, denominator) * F.lit(100)
-
-
-def is_nonzero(col: Column | str) -> Column:
-    """True when the value is non-NULL and not zero (negatives count)."""
-    return F.coalesce(_c(col) != F.lit(0), F.lit(False))
-
-
-def any_nonzero(columns: list[str]) -> Column:
-    """True when some named column is non-NULL and not zero, as one expression."""
-    return F.expr(" OR ".join(f"coalesce(`{c}` != 0, false)" for c in columns))

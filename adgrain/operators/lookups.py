@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from adgrain import columns as C
 
-# Lookups up to this many rows are broadcast to every task; above it the join is
+# Lookups up to this size are broadcast to every task; above it the join is
 # left to the planner (a shuffle join, or a broadcast that adaptive execution
 # picks from the sizes it measures at run time).
-LOOKUP_MAX_ROWS = 200_000
+LOOKUP_MAX_BYTES = 32_000_000
+VALUE_BYTES = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, source: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = LOOKUP_MAX_BYTES, source: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it takes at most ``max_bytes``.
 
     ``source`` is a table that ``df`` cannot outgrow (``df`` filters, projects
-    or deduplicates it); counting the source is a plain scan. The check reads
-    at most ``max_rows + 1`` rows, so it stays cheap when the lookup is
+    or deduplicates it); measuring the source is a plain scan. The check reads
+    no more rows than could fit, so it stays cheap when the lookup is
     unexpectedly large.
     """
-    if (source if source is not None else df).limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    table = source if source is not None else df
+    row = VALUE_BYTES * len(table.columns)
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    sizes = table.limit(max_bytes // row + 1).select(sum(text, F.lit(row)).alias("size"))
+    return F.broadcast(df) if (sizes.agg(F.sum("size")).first()[0] or 0) <= max_bytes else df
 
 
 def distinct_domain_meta(domain_app_dim: DataFrame) -> DataFrame:

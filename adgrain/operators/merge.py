@@ -52,7 +52,8 @@ def summarize_staged(staged: DataFrame, keys=C.DIM_KEYS, tracked=C.TRACKED) -> D
     for c in tracked:
         aggs += [F.min(c).alias(_lo(c)), F.max(c).alias(_hi(c)), F.count(c).alias(_n(c))]
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return staged.where(has_key).groupBy(*keys).agg(*aggs)
+    # Keys seldom repeat within a task, so rows are sorted and summarised once, after the shuffle.
+    return staged.where(has_key).repartition(*keys).groupBy(*keys).agg(*aggs)
 
 
 def match_snapshot(snapshot: DataFrame, staged: DataFrame, keys=C.DIM_KEYS, tracked=C.TRACKED) -> DataFrame:

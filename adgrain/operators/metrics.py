@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adgrain.functions import any_nonzero, percent, ratio
+from pyspark.sql import functions as F
+
+from adgrain.functions import percent, ratio
 
 # name -> (numerator, denominator, percent?)
 RATIOS = {
@@ -23,8 +25,8 @@ RATIOS = {
 CPR_RATIOS = ["ClickThroughRate", "RevenuePerImpression", "CostPerImpression"]
 BID_RATIOS = ["VTR", "Viewability", "ox_win_rate", "pub_win_rate", "bid_cpm"]
 
-# A performance row is active when any of these is non-NULL and non-zero.
-ACTIVITY_COLUMNS = [*RATIOS, "CPRMarketDemandPartnerSpendInUSD", "CPRMarketPublisherRevenueInUSD"]
+# Money that makes a performance row active by itself.
+ACTIVITY_MONEY = ["CPRMarketDemandPartnerSpendInUSD", "CPRMarketPublisherRevenueInUSD"]
 
 
 def ratio_metrics(df: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -38,11 +40,19 @@ def ratio_metrics(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def is_active(columns: list[str] = ACTIVITY_COLUMNS):
-    """Some listed value is non-NULL and non-zero."""
-    return any_nonzero(columns)
+def is_active():
+    """Whether some ratio, or the CPR spend or revenue, is non-NULL and non-zero.
+
+    A ratio is non-zero exactly when both its sides are, so the sums decide.
+    The condition names plain columns only and belongs below the ratios:
+    stated on computed columns, the planner would restate it for every
+    combination of them.
+    """
+    given = lambda column: f"coalesce(`{column}` != 0, false)"
+    sides = [f"({given(numerator)} AND {given(denominator)})" for numerator, denominator, _ in RATIOS.values()]
+    return F.expr(" OR ".join([*map(given, ACTIVITY_MONEY), *sides]))
 
 
-def filter_any_nonzero(df: DataFrame, columns: list[str] = ACTIVITY_COLUMNS) -> DataFrame:
-    """Keep rows where some listed value is non-NULL and non-zero."""
-    return df.where(is_active(columns))
+def filter_any_nonzero(df: DataFrame) -> DataFrame:
+    """Keep the active rows."""
+    return df.where(is_active())

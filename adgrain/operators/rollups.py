@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from adgrain import columns as C
 from adgrain.operators.lookups import domain_multiplicity, name_devices
 
+#: Tasks that the groups of one domain are spread over in joins by domain.
+DOMAIN_SLOTS = 8
+
 
 def sum_by(fact: DataFrame, keys: list[str], measures: list[tuple[str, str]]) -> DataFrame:
     """Sum each measure by ``keys``; NULL is a group value and a sum of only
@@ -26,6 +29,20 @@ def scale_sums(df: DataFrame, sums: list[str], factor: str) -> DataFrame:
     return df.withColumns({c: F.expr(f"CAST(`{c}` * `{factor}` AS {types[c]})") for c in sums})
 
 
+def join_domains(groups: DataFrame, domains: DataFrame) -> DataFrame:
+    """Each group with every row of ``domains`` for its domain.
+
+    A domain's groups are spread over several slots by their other keys, and
+    the domain rows stand in each slot, so a domain that holds a large share
+    of the groups is joined by several tasks.
+    """
+    slot = F.pmod(F.xxhash64(*C.BID_KEYS[1:]), F.lit(DOMAIN_SLOTS)).cast("int")
+    spread = domains.withColumn("_domain_slot", F.explode(F.sequence(F.lit(0), F.lit(DOMAIN_SLOTS - 1))))
+    placed = groups.withColumn("_slot", slot)
+    on = (placed[C.FACT_DOMAIN] == spread["domain_name"]) & (placed["_slot"] == spread["_domain_slot"])
+    return placed.join(spread, on, "inner").drop("_slot", "_domain_slot")
+
+
 def rollup(
     fact: DataFrame,
     meta: DataFrame,
@@ -44,8 +61,7 @@ def rollup(
     repeated or shuffled by domain.
     """
     sums = sum_by(name_devices(fact, devices), keys, measures)
-    factor = domain_multiplicity(meta)
-    known = sums.join(factor, sums[C.FACT_DOMAIN] == factor["domain_name"], "inner").drop("domain_name")
+    known = join_domains(sums, domain_multiplicity(meta)).drop("domain_name")
     outs = [out for _, out in measures]
     if domain_filter == "inner":
         known = scale_sums(known, outs, "_meta_rows")
@@ -68,12 +84,12 @@ def attach_domain_attrs(bid_groups: DataFrame, meta: DataFrame) -> DataFrame:
     """Each bid group once per known-domain row of its domain, with the domain
     id (as text), app name and source feed."""
     m = meta.select(
-        F.col("domain_name").alias("_meta_domain"),
+        "domain_name",
         F.col("domain_id").cast("string").alias("domain_id"),
         F.col("APP_NAME").alias("app_name"),
         "SourceTable",
     )
-    joined = bid_groups.join(m, bid_groups[C.FACT_DOMAIN] == m["_meta_domain"], "inner")
+    joined = join_domains(bid_groups, m)
     keys = [F.col(k).cast("string").alias(k) if k == "PublisherAccountID" else F.col(k) for k in C.BID_KEYS[1:]]
     return joined.select(C.FACT_DOMAIN, "domain_id", "app_name", "SourceTable", *keys, *C.BID_SUMS)
 

@@ -63,11 +63,11 @@ def domain_uid_multiplicity(spark: SparkSession, tables_root: str) -> DataFrame:
 def duplicate_dimension_keys(spark: SparkSession, tables_root: str) -> DataFrame:
     """(domain, category id) keys held by more than one snapshot row."""
     snapshot = Tables(spark, tables_root).domain_category_dim
-    whole_row = F.struct(*C.DIMENSION_COLUMNS)
-    groups = snapshot.groupBy(C.DOMAIN, C.CATEGORY_ID).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("uid").alias("uid_count"),
-        F.countDistinct(whole_row).alias("_variants"),
+    variants = snapshot.groupBy(*C.DIMENSION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    groups = variants.groupBy(C.DOMAIN, C.CATEGORY_ID).agg(
+        F.sum("_rows").alias("row_count"),
+        F.size(F.collect_set("uid")).cast("bigint").alias("uid_count"),
+        F.count(F.lit(1)).alias("_variants"),
     )
     return groups.where(F.col("row_count") >= 2).select(
         C.DOMAIN, C.CATEGORY_ID, "row_count", "uid_count", (F.col("_variants") == 1).alias("identical_rows")
@@ -288,15 +288,15 @@ def bid_groups_without_cpr(spark: SparkSession, tables_root: str) -> DataFrame:
     return alone.select(*C.BID_KEYS, null_key.alias("null_key"), "Fills", "Impressions", "BidSpendInUSD")
 
 
-def approx_distinct_domains_daily(spark: SparkSession, tables_root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_domains_daily(spark: SparkSession, tables_root: str) -> DataFrame:
     """Approximate distinct domains with bid traffic per day and channel.
 
-    HyperLogLog++ with a 1% relative standard deviation keeps the estimate
-    well within 5% of the exact count; small groups are counted exactly.
+    A HyperLogLog sketch of 2**14 registers has a standard error below 1%,
+    and keeps the values of small groups themselves, so that these hardly err.
     """
     bid = Tables(spark, tables_root).bid_daily
     return bid.groupBy(C.DAY, "IABDistributionChannel").agg(
-        F.approx_count_distinct(C.FACT_DOMAIN, rsd).alias("approx_domains"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(C.FACT_DOMAIN, 14)), F.lit(0)).alias("approx_domains"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
 

@@ -9,7 +9,6 @@ refresh; ``RefreshOptions`` switches on its three corrections.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +36,6 @@ from adgrain.schemas import DIMENSION_SCHEMA
 from adgrain.sources.snapshots import SnapshotStore
 from adgrain.sources.tables import Tables, require_valid_inputs
 
-DIMENSION_INPUTS = ["domain_source", "category_dim", "domain_category_dim"]
-
-
 @dataclass(frozen=True)
 class RefreshOptions:
     """``uid_scope='domain'``: one surrogate id per domain (reuse the smallest,
@@ -84,22 +80,13 @@ def next_snapshot(
     run_ts: dt.datetime,
     options: RefreshOptions = DEFAULT,
     new_uid: NewUid = random_uid,
-    staged_path: str | None = None,
 ) -> DataFrame:
-    """The dimension after one refresh of ``snapshot``.
+    """The dimension after one refresh of ``snapshot``, as one plan.
 
-    With ``staged_path`` the staged rows are first written there as Parquet
-    and read back. The merge reads them twice (partner summary and inserts),
-    so they are computed once, their minted ids are fixed before either branch
-    reads them, and a lost executor reads the written rows instead of minting
-    different ids.
+    The plan reads the staged rows twice (partner summary and inserts), so
+    what has to keep its minted ids is written by ``refresh_dimension``.
     """
-    staged = stage(tables, snapshot, run_ts, options, new_uid)
-    if staged_path:
-        schema = staged.schema
-        staged.write.mode("errorifexists").parquet(staged_path)
-        staged = snapshot.sparkSession.read.schema(schema).parquet(staged_path)
-    return merge_upsert(snapshot, staged, run_ts, options.null_safe_changes)
+    return merge_upsert(snapshot, stage(tables, snapshot, run_ts, options, new_uid), run_ts, options.null_safe_changes)
 
 
 def refresh_dimension(
@@ -114,24 +101,27 @@ def refresh_dimension(
     """Run one refresh and commit the next snapshot; returns its folder.
 
     The previous snapshot is the store's current one; before the store's first
-    commit it is the table at ``first_snapshot``, or empty (initial load). A
-    failure, including an ambiguous update, leaves the current snapshot as it
-    was; an ambiguous update raises ``AmbiguousUpdateError``. When the session names a checkpoint directory, the staged rows are
-    written there once (see ``next_snapshot``).
+    commit it is the table at ``first_snapshot``, or empty (initial load). Its
+    further columns are carried along, NULL in new rows.
+
+    The staged rows are written to the store first and removed after the
+    commit, so that their minted ids stay the same when an executor is lost.
+    A failure leaves the current snapshot as it was; an ambiguous update
+    raises ``AmbiguousUpdateError``.
     """
     tables = Tables(spark, tables_root)
     require_valid_inputs(tables, ["domain_source", "category_dim"])
     store = SnapshotStore(spark, store_root, DIMENSION_SCHEMA)
-    default = spark.read.schema(DIMENSION_SCHEMA).parquet(first_snapshot) if first_snapshot else None
-    previous = store.read(default)
-    shared = spark.sparkContext.getCheckpointDir()
-    staged_path = f"{shared.rstrip('/')}/adgrain-staged-{uuid.uuid4().hex}" if shared else None
+    previous = store.read(spark.read.parquet(first_snapshot) if first_snapshot else None)
+    staged, folder = store.stage(stage(tables, previous, run_ts, options, new_uid))
     try:
-        return store.write(next_snapshot(tables, previous, run_ts, options, new_uid, staged_path), run_ts)
+        return store.write(merge_upsert(previous, staged, run_ts, options.null_safe_changes), run_ts)
     except Exception as exc:
         if is_ambiguous_update(exc):
             raise AmbiguousUpdateError(str(exc).splitlines()[0]) from exc
         raise
+    finally:
+        store.drop_staged(folder)
 
 
 def staged_rows(spark: SparkSession, tables_root: str, run_ts: dt.datetime) -> DataFrame:

@@ -41,6 +41,7 @@ from adgrain.operators.rollups import (
     cpr_rollup,
     domain_attributes,
     fact_to_fact_join,
+    join_domains,
     scale_sums,
     sum_by,
 )
@@ -85,22 +86,22 @@ def performance_from_groups(
     cpr_groups: DataFrame,
     meta: DataFrame,
     options: PerformanceOptions = DEFAULT,
-    scaled: bool = False,
+    active: bool | None = None,
 ) -> DataFrame:
-    """Performance rows from bid and CPR groups, before the activity filter.
+    """Performance rows from the raw sums of bid and CPR groups: all of them, or the (in)active ones.
 
     One row per (distinct domain, id, app of the known-domain list, bid group,
     CPR partner or none); ``_copies`` is the number of known-domain rows
-    behind it (source feeds). With ``scaled=False`` the groups hold raw sums
-    and are multiplied here by the domain's known-domain rows (unless the
-    semi filter is chosen); with ``scaled=True`` they are final already.
+    behind it (source feeds). Sums are multiplied by the domain's known-domain
+    rows, unless the semi filter is chosen.
     """
     joined = fact_to_fact_join(bid_groups, cpr_groups, options.null_safe_keys)
-    attrs = domain_attributes(meta)
-    rows = joined.join(attrs, joined[C.FACT_DOMAIN] == attrs["domain_name"], "inner")
+    if active is not None:
+        joined = joined.where(is_active() if active else ~is_active())
+    rows = join_domains(joined, domain_attributes(meta))
     if options.domain_filter not in ("inner", "semi"):
         raise ValueError(f"unknown domain filter {options.domain_filter!r}")
-    if not scaled and options.domain_filter == "inner":
+    if options.domain_filter == "inner":
         rows = scale_sums(rows, [*C.CPR_SUMS, *C.BID_SUMS], "_meta_rows")
     rows = ratio_metrics(rows)
     return rows.select(
@@ -128,9 +129,10 @@ def performance_base(
     first: dt.date | None = None,
     last: dt.date | None = None,
     options: PerformanceOptions = DEFAULT,
+    active: bool | None = None,
 ) -> DataFrame:
-    """Every performance row of the days in [first, last] (all non-NULL days
-    by default) before the activity filter, with sums and ratios."""
+    """Performance rows of the days in [first, last] (all non-NULL days by
+    default) with sums and ratios: all of them, or the (in)active ones."""
     keep = day_filter(first, last)
     devices = device_lookup(tables.device_type_dim)
     bid_sums = sum_by(name_devices(tables.bid_daily.where(keep), devices), C.BID_KEYS, C.BID_MEASURES)
@@ -138,15 +140,7 @@ def performance_base(
     # One shuffle by domain serves the distinct, the per-(domain, id, app)
     # count and the per-domain window of the known-domain list.
     meta = distinct_domain_meta(tables.domain_app_dim.repartition("domain_name"))
-    return performance_from_groups(bid_sums, cpr_sums, meta, options, scaled=False)
-
-
-def performance_from_rollups(
-    bid_groups: DataFrame, cpr_groups: DataFrame, lookups: Tables, options: PerformanceOptions = DEFAULT
-) -> DataFrame:
-    """Performance rows (before the activity filter) from finished rollups."""
-    meta = distinct_domain_meta(lookups.domain_app_dim)
-    return performance_from_groups(bid_groups, cpr_groups, meta, options, scaled=True)
+    return performance_from_groups(bid_sums, cpr_sums, meta, options, active)
 
 
 def stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -166,7 +160,7 @@ def performance_rows(
     """The performance fact rows of the days in [first, last] (every day when
     both are None). ReportDay is in every group and join key, so this equals
     the union of single-day runs."""
-    return stamped(performance_base(tables, first, last, options).where(is_active()), run_ts)
+    return stamped(performance_base(tables, first, last, options, active=True), run_ts)
 
 
 def performance_date_range(
@@ -226,15 +220,15 @@ def all_days_ratio_metrics(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def inactive_performance_rows(spark: SparkSession, tables_root: str) -> DataFrame:
     """Rows the fact drops: no non-zero ratio and no CPR spend or revenue."""
-    base = performance_base(Tables(spark, tables_root))
-    return base.where(~is_active()).select(*C.PERFORMANCE_KEYS, "CPRClicks", "Fills", "Impressions", "NonZeroBids")
+    base = performance_base(Tables(spark, tables_root), active=False)
+    return base.select(*C.PERFORMANCE_KEYS, "CPRClicks", "Fills", "Impressions", "NonZeroBids")
 
 
 def fact_row_copies(spark: SparkSession, tables_root: str) -> DataFrame:
     """How many copies of each kept fact row the final duplicate removal
     collapses: one per source feed of its (domain, id, app)."""
-    base = performance_base(Tables(spark, tables_root))
-    return base.where(is_active()).select(*C.PERFORMANCE_KEYS, F.col("_copies").alias("copies"))
+    base = performance_base(Tables(spark, tables_root), active=True)
+    return base.select(*C.PERFORMANCE_KEYS, F.col("_copies").alias("copies"))
 
 
 def _lookups(tables: Tables):

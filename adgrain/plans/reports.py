@@ -56,8 +56,8 @@ def domain_daily_totals(spark: SparkSession, tables_root: str) -> DataFrame:
     meta = distinct_domain_meta(tables.domain_app_dim)
 
     def totals(fact: DataFrame, measures) -> DataFrame:
-        known = known_domain_join(fact.where(F.col(C.DAY).isNotNull()), meta, how="semi")
-        return known.groupBy(C.FACT_DOMAIN, C.DAY).agg(*[F.sum(src).alias(out) for src, out in measures])
+        sums = fact.where(F.col(C.DAY).isNotNull()).groupBy(C.FACT_DOMAIN, C.DAY)
+        return known_domain_join(sums.agg(*[F.sum(src).alias(out) for src, out in measures]), meta, how="semi")
 
     both = totals(tables.bid_daily, DAILY_TOTALS).join(
         totals(tables.cpr_daily, CPR_TOTALS), on=[C.FACT_DOMAIN, C.DAY], how="full"

@@ -21,15 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adgrain.schemas import struct_of
+from adgrain.sources.tables import path_is_missing, require_columns
 
 MANIFEST_SCHEMA = struct_of("version bigint, path string, run_ts timestamp, committed_at timestamp, label string")
 
 
-def _missing_path(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text
-
-
 class SnapshotStore:
     """Snapshots of one table under ``root``: data in ``root/snapshots/...``,
     commit records in ``root/_manifest``."""
@@ -47,22 +43,34 @@ class SnapshotStore:
         """The newest committed manifest entry, or None before the first write."""
         try:
             manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-            rows = manifest.orderBy(F.desc("version")).limit(1).collect()
         except Exception as exc:
-            if _missing_path(exc):
+            if path_is_missing(exc):
                 return None
             raise
+        rows = manifest.orderBy(F.desc("version")).limit(1).collect()
         return rows[0] if rows else None
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The current snapshot; ``default`` (or an empty table with the schema)
-        when nothing has been committed yet."""
+        when nothing has been committed yet. It may have more columns than the
+        schema; a missing or mistyped one raises an error."""
         entry = self.current()
-        if entry is not None:
-            return self.spark.read.schema(self.schema).parquet(entry.path)
-        if default is not None:
-            return default
-        return self.spark.createDataFrame([], self.schema)
+        if entry is None and default is None:
+            return self.spark.createDataFrame([], self.schema)
+        snapshot = default if entry is None else self.spark.read.parquet(entry.path)
+        require_columns(snapshot.schema, self.schema, "snapshot")
+        return snapshot
+
+    def stage(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """``df`` written once to a new folder of this store and read back, and the folder."""
+        path = f"{self.root}/staged/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def drop_staged(self, path: str) -> None:
+        """Remove a folder that ``stage`` wrote in this run."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
     def write(self, df: DataFrame, run_ts: dt.datetime, label: str | None = None) -> str:
         """Write ``df`` as the next snapshot and commit it, with an optional

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +10,20 @@ from pyspark.sql.types import StructType
 from adgrain import schemas
 
 
+def path_is_missing(exc: Exception) -> bool:
+    """Whether Spark refused a read because the path itself does not exist."""
+    return isinstance(exc, AnalysisException) and exc.getCondition() == "PATH_NOT_FOUND"
+
+
+def require_columns(found: StructType, expected: StructType, name: str) -> None:
+    """Stop if ``found`` lacks an expected column or holds it in another type; more columns are fine."""
+    kinds = {f.name.lower(): f.dataType.simpleString() for f in found.fields}
+    wanted = {f.name: f.dataType.simpleString() for f in expected.fields}
+    bad = [f"{name}.{c}: {kinds.get(c.lower())} != {kind}" for c, kind in wanted.items() if kinds.get(c.lower()) != kind]
+    if bad:
+        raise ValueError(f"input schema mismatch: {', '.join(bad)}")
+
+
 class Tables:
     """The input tables of both jobs, stored as Parquet under one folder.
 
@@ -34,7 +49,7 @@ class Tables:
         try:
             return self.spark.read.parquet(self.path(name)).schema
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if path_is_missing(exc):
                 return None
             raise
 

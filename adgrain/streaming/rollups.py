@@ -1,47 +1,42 @@
 """Keep the fact rollups and the performance fact current while fact files arrive.
 
-Fact files are read as a file stream with the table's schema. The rollup sums
-live in Spark's state store (update mode, no watermark, since late rows for
-any earlier day must still count), and every micro-batch writes the groups it
-changed to a changelog partitioned by report day and batch id:
-
-* a restarted query resumes from its checkpoint; a replayed batch overwrites
-  its own changelog partition, so input is neither lost nor counted twice;
-* the current value of a group is its row from the latest batch;
-* readers of a few days prune the changelog to those days' folders.
-
-The performance stream unions both facts into one query. After each
-micro-batch it rebuilds only the report days the batch touched from the
-current rollups and replaces those days in the fact folder.
+Sums need no state: every micro-batch writes the sums of its own rows, by the
+rollup's keys, to a folder of its own and then a completion record. Readers add
+up the completed batches and apply the lookups as they are at that moment:
+
+* a batch that is still being written, or whose attempt stopped, has no record
+  and is not read; a replayed batch is written anew and counts once;
+* late rows for earlier days are simply added;
+* a changed lookup holds for everything that was ever delivered;
+* compaction adds up the completed batches and records which ones it holds, so
+  a batch counts in the compacted sums or by itself, never twice or not at all.
+
+The performance stream records both facts this way. After each micro-batch it
+rebuilds only the report days that the batch touched and replaces them in the
+fact folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
 from adgrain import columns as C
-from adgrain.operators.lookups import (
-    broadcast_if_small,
-    device_lookup,
-    distinct_domain_meta,
-    domain_multiplicity,
-    name_devices,
-)
-from adgrain.operators.metrics import is_active
-from adgrain.operators.rollups import scale_sums
-from adgrain.plans.performance import DEFAULT, PerformanceOptions, performance_from_rollups, stamped
-from adgrain.schemas import input_schema
+from adgrain.operators.lookups import device_lookup, distinct_domain_meta
+from adgrain.operators.rollups import rollup, sum_by
+from adgrain.plans.performance import DEFAULT, PerformanceOptions, performance_rows
+from adgrain.schemas import PERFORMANCE_SCHEMA, input_schema
 from adgrain.sources.facts import replace_report_days
-from adgrain.sources.snapshots import SnapshotStore
-from adgrain.sources.tables import Tables
+from adgrain.sources.tables import Tables, path_is_missing, require_columns, require_valid_inputs
 
-BATCH = "batch_id"
+LOOKUPS = ["domain_app_dim", "device_type_dim"]
+RECORD_SCHEMA = StructType([StructField("path", StringType()), StructField("batches", ArrayType(LongType()))])
 
 
 @dataclass(frozen=True)
@@ -51,17 +46,101 @@ class FactRollup:
     measures: list[tuple[str, str]]
 
     @property
-    def sums(self) -> list[str]:
-        return [out for _, out in self.measures]
+    def partial_schema(self) -> StructType:
+        """Sums of the fact's own columns by the rollup's keys, devices by id."""
+        source = {f.name: f.dataType for f in input_schema(self.table).fields}
+        keys = [StructField(k, source[k]) for k in self.keys]
+        wide = {src: DecimalType(28, 2) if isinstance(source[src], DecimalType) else LongType() for src, _ in self.measures}
+        return StructType([*keys, *[StructField(src, kind) for src, kind in wide.items()]])
 
 
 BID = FactRollup("bid_daily", C.BID_KEYS, C.BID_MEASURES)
 CPR = FactRollup("cpr_daily", C.CPR_KEYS, C.CPR_MEASURES)
 
 
+def _as(df: DataFrame, schema: StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+# --- completed batches ------------------------------------------------------------------
+
+
+def _write_sums(rows: DataFrame, log_path: str, spec: FactRollup, batches: list[int]) -> str:
+    """Write the sums of ``rows`` to a new folder and record the batches they stand for."""
+    path = f"{log_path.rstrip('/')}/sums-{uuid.uuid4().hex}"
+    _as(sum_by(rows, spec.keys, [(src, src) for src, _ in spec.measures]), spec.partial_schema).write.parquet(path)
+    record = rows.sparkSession.createDataFrame([(path, batches)], RECORD_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{log_path.rstrip('/')}/_completed")
+    return path
+
+
+def _completed(spark: SparkSession, log_path: str) -> list:
+    """Records that hold every completed batch exactly once, the widest ones first."""
+    try:
+        records = spark.read.schema(RECORD_SCHEMA).parquet(f"{log_path.rstrip('/')}/_completed")
+    except Exception as exc:
+        if path_is_missing(exc):
+            return []
+        raise
+    chosen, held = [], set()
+    for record in sorted(records.collect(), key=lambda r: (-len(r.batches), r.path)):
+        if not held & set(record.batches):
+            chosen.append(record)
+            held |= set(record.batches)
+    return chosen
+
+
+def _sums(spark: SparkSession, paths: list[str], spec: FactRollup) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], spec.partial_schema)
+    return spark.read.schema(spec.partial_schema).parquet(*paths)
+
+
+def delivered_sums(spark: SparkSession, log_path: str, spec: FactRollup) -> DataFrame:
+    """The sums of all completed batches; a group has a row for each batch that touched it."""
+    return _sums(spark, [r.path for r in _completed(spark, log_path)], spec)
+
+
+def read_rollup(spark: SparkSession, log_path: str, spec: FactRollup, lookups_root: str,
+                domain_filter: str = "inner") -> DataFrame:
+    """The rollup of everything delivered so far, under the current lookups."""
+    lookups = Tables(spark, lookups_root)
+    meta, devices = distinct_domain_meta(lookups.domain_app_dim), device_lookup(lookups.device_type_dim)
+    sums = rollup(delivered_sums(spark, log_path, spec), meta, devices, spec.keys, spec.measures, domain_filter)
+    return sums.withColumns({out: F.col(out).cast(spec.partial_schema[src].dataType) for src, out in spec.measures})
+
+
+def compact_rollup(spark: SparkSession, log_path: str, spec: FactRollup) -> int:
+    """Add up all completed batches, so that readers open one folder for them.
+
+    Returns how many batches the compacted sums hold. May run while the stream
+    does: batches completed later are read beside them. Earlier folders stay.
+    """
+    records = _completed(spark, log_path)
+    batches = sorted(b for r in records for b in r.batches)
+    if len(records) > 1:
+        _write_sums(_sums(spark, [r.path for r in records], spec), log_path, spec, batches)
+    return len(batches)
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
 def fact_stream(spark: SparkSession, source_dir: str, table: str, file_pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one fact table, read with its declared schema."""
+    """A file stream of one fact table, read with its declared schema.
+
+    Stops before anything is read if the files already there lack a column or
+    hold it in another type.
+    """
+    files = spark.read.option("pathGlobFilter", file_pattern or "*")
+    try:
+        found = files.parquet(source_dir).schema
+    except Exception as exc:
+        if not path_is_missing(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+    else:
+        require_columns(found, input_schema(table), table)
     reader = spark.readStream.schema(input_schema(table))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -70,131 +149,22 @@ def fact_stream(spark: SparkSession, source_dir: str, table: str, file_pattern:
     return reader.parquet(source_dir)
 
 
-def rollup_stream(stream: DataFrame, lookups: Tables, spec: FactRollup, domain_filter: str = "inner",
-                  tag: str | None = None) -> DataFrame:
-    """Streaming sums of ``spec``'s measures by its keys for known domains.
+def _start(stream: DataFrame, checkpoint_path: str, on_batch, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "1 minute"}
+    return writer.trigger(**trigger).start()
 
-    The factor (known-domain rows of the domain) is a group key, constant per
-    domain, so the sums are scaled after aggregating, as in batch. Adaptive
-    execution does not re-plan micro-batches, so the factor is broadcast only
-    after a bounded size check; otherwise each batch shuffle-joins it.
-    """
-    factor = broadcast_if_small(
-        domain_multiplicity(distinct_domain_meta(lookups.domain_app_dim)), source=lookups.domain_app_dim
-    )
-    known = stream.join(factor, stream[C.FACT_DOMAIN] == factor["domain_name"], "inner").drop("domain_name")
-    named = name_devices(known, device_lookup(lookups.device_type_dim))
-    group = [*([tag] if tag else []), *spec.keys, "_meta_rows"]
-    sums = named.groupBy(*group).agg(*[F.sum(src).alias(out) for src, out in spec.measures])
-    if domain_filter == "inner":
-        sums = scale_sums(sums, spec.sums, "_meta_rows")
-    return sums.drop("_meta_rows")
-
-
-def write_changes(batch: DataFrame, batch_id: int, changelog_path: str) -> None:
-    """Append one micro-batch of changed groups; a replay overwrites itself."""
-    (
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(C.DAY, BATCH)
-        .parquet(changelog_path)
-    )
-
-
-def _source_types() -> dict:
-    """Column types of both fact tables by name (shared key columns agree)."""
-    types = {}
-    for table in (BID.table, CPR.table):
-        types.update({f.name: f.dataType for f in input_schema(table).fields})
-    return types
-
-
-def changelog_schema(spec: FactRollup) -> StructType:
-    """Schema of a rollup changelog: keys (device as name), sums, batch id."""
-    source = _source_types()
-    fields = [StructField(k, StringType() if k == C.DEVICE else source[k], True) for k in spec.keys]
-    for src, out in spec.measures:
-        summed = DecimalType(28, 2) if isinstance(source[src], DecimalType) else LongType()
-        fields.append(StructField(out, summed, True))
-    fields.append(StructField(BATCH, LongType(), True))
-    return StructType(fields)
-
-
-def _base_store(spark: SparkSession, changelog_path: str, spec: FactRollup) -> SnapshotStore:
-    return SnapshotStore(spark, f"{changelog_path.rstrip('/')}_base", changelog_schema(spec))
-
-
-def _changes(spark: SparkSession, changelog_path: str, spec: FactRollup) -> DataFrame:
-    """The base of the last compaction plus the batches written after it."""
-    schema = changelog_schema(spec)
-    try:
-        log = spark.read.schema(schema).parquet(changelog_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        log = spark.createDataFrame([], schema)
-    base = _base_store(spark, changelog_path, spec).current()
-    if base is None:
-        return log
-    newer = log.where(F.col(BATCH) > F.lit(int(base.label)))
-    return newer.unionByName(spark.read.schema(schema).parquet(base.path))
-
-
-def _latest(changes: DataFrame, spec: FactRollup) -> DataFrame:
-    latest = changes.groupBy(*spec.keys).agg(F.max_by(F.struct(*spec.sums, BATCH), F.col(BATCH)).alias("_v"))
-    return latest.select(*spec.keys, *[F.col(f"_v.{s}").alias(s) for s in [*spec.sums, BATCH]])
-
-
-def read_rollup(spark: SparkSession, changelog_path: str, spec: FactRollup, days: list | None = None) -> DataFrame:
-    """Current value of every group (its row from the latest batch); empty
-    before the first batch."""
-    changes = _changes(spark, changelog_path, spec)
-    if days is not None:
-        changes = changes.where(F.col(C.DAY).isin(days))
-    return _latest(changes, spec).drop(BATCH)
-
-
-def compact_rollup(spark: SparkSession, changelog_path: str, spec: FactRollup, run_ts: dt.datetime) -> int | None:
-    """Fold every batch written so far into a committed base, so that readers
-    read the base and only the batches that follow it. Returns the last
-    folded batch id (None when there is nothing to fold). The folded batch
-    folders stay in place; readers skip them by partition pruning."""
-    changes = _changes(spark, changelog_path, spec)
-    last = changes.agg(F.max(BATCH)).collect()[0][0]
-    if last is None:
-        return None
-    current = _latest(changes.where(F.col(BATCH) <= F.lit(last)), spec)
-    _base_store(spark, changelog_path, spec).write(current, run_ts, label=str(last))
-    return int(last)
-
-
-def start_rollup(spark: SparkSession, source_dir: str, lookups_root: str, spec: FactRollup, changelog_path: str,
-                 checkpoint_path: str, file_pattern: str | None = None, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming rollup of one fact; returns the running query."""
-    lookups = Tables(spark, lookups_root)
-    sums = rollup_stream(fact_stream(spark, source_dir, spec.table, file_pattern), lookups, spec)
-    writer = (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, changelog_path))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
 
+def start_rollup(spark: SparkSession, source_dir: str, spec: FactRollup, log_path: str, checkpoint_path: str,
+                 file_pattern: str | None = None, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start recording the sums of one fact; returns the running query."""
+    stream = fact_stream(spark, source_dir, spec.table, file_pattern)
 
-def _tagged(stream: DataFrame, spec: FactRollup) -> DataFrame:
-    """A fact stream in the common shape of both facts (the nine CPR keys and
-    all measures, NULL where this fact has none), tagged with its table."""
-    types = _source_types()
-    wanted = [*C.CPR_KEYS, *[src for src, _ in C.CPR_MEASURES], *[src for src, _ in C.BID_MEASURES]]
-    present = set(stream.columns)
-    out = [F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in wanted]
-    return stream.select(F.lit(spec.table).alias("fact"), *out)
-
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_sums(batch, log_path, spec, [batch_id])
 
-BOTH = FactRollup("both", C.CPR_KEYS, [*C.CPR_MEASURES, *C.BID_MEASURES])
+    return _start(stream, checkpoint_path, on_batch, available_now, processing_time)
 
 
 def start_performance(spark: SparkSession, bid_source: str, cpr_source: str, lookups_root: str, state_root: str,
@@ -204,34 +174,27 @@ def start_performance(spark: SparkSession, bid_source: str, cpr_source: str, loo
                       processing_time: str | None = None) -> StreamingQuery:
     """Start the stream that keeps the performance fact current.
 
-    Each micro-batch records the changed bid and CPR groups, then rebuilds
+    Each micro-batch records the sums of its bid and CPR rows, then rebuilds
     the report days it touched and replaces them in ``fact_path``.
     """
-    lookups = Tables(spark, lookups_root)
-    both = _tagged(fact_stream(spark, bid_source, BID.table, bid_pattern), BID).unionByName(
-        _tagged(fact_stream(spark, cpr_source, CPR.table, cpr_pattern), CPR)
-    )
-    sums = rollup_stream(both, lookups, BOTH, options.domain_filter, tag="fact")
-    bid_log, cpr_log = f"{state_root}/bid_rollup", f"{state_root}/cpr_rollup"
+    require_valid_inputs(Tables(spark, lookups_root), LOOKUPS)
+    bid = fact_stream(spark, bid_source, BID.table, bid_pattern).withColumn("fact", F.lit(BID.table))
+    cpr = fact_stream(spark, cpr_source, CPR.table, cpr_pattern).withColumn("fact", F.lit(CPR.table))
+    both = bid.unionByName(cpr, allowMissingColumns=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            bid = batch.where(F.col("fact") == BID.table).select(*BID.keys, *BID.sums)
-            cpr = batch.where(F.col("fact") == CPR.table).select(*CPR.keys, *CPR.sums)
-            write_changes(bid, batch_id, bid_log)
-            write_changes(cpr, batch_id, cpr_log)
-            days = sorted(r[0] for r in batch.select(C.DAY).distinct().collect() if r[0] is not None)
-        finally:
-            batch.unpersist()
-        if days:
-            rows = performance_from_rollups(
-                read_rollup(spark, bid_log, BID, days), read_rollup(spark, cpr_log, CPR, days), lookups, options
-            )
-            replace_report_days(stamped(rows.where(is_active()), run_ts), fact_path, days)
-
-    writer = (
-        sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+        session = batch.sparkSession
+        tables, days = Tables(session, lookups_root), set()
+        for spec in (BID, CPR):
+            log_path = f"{state_root.rstrip('/')}/{spec.table}"
+            path = _write_sums(batch.where(F.col("fact") == spec.table), log_path, spec, [batch_id])
+            days |= {r[0] for r in _sums(session, [path], spec).select(C.DAY).distinct().collect() if r[0]}
+        if not days:
+            return
+        for spec in (BID, CPR):
+            sums = delivered_sums(session, f"{state_root.rstrip('/')}/{spec.table}", spec)
+            setattr(tables, spec.table, sums.where(F.col(C.DAY).isin(sorted(days))))
+        rows = performance_rows(tables, None, None, run_ts, options)
+        replace_report_days(_as(rows, PERFORMANCE_SCHEMA), fact_path, sorted(days))
+
+    return _start(both, checkpoint_path, on_batch, available_now, processing_time)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from adgrain.sources.shared import new_folder
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -31,8 +31,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
@@ -40,5 +38,4 @@ def spark():
 @pytest.fixture()
 def scratch(spark):
     """A new folder for one test's writes, under the session's checkpoint directory."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/test-{uuid.uuid4().hex[:12]}"
+    return new_folder(spark, "test")

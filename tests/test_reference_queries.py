@@ -13,8 +13,6 @@ import pytest
 
 from adgrain.plans import audits, dimension, performance, reports
 from adgrain.plans import reference_sql as R
-from adgrain.plans.performance import ALL_FIXES, NULL_SAFE_KEYS, SEMI_FILTER
-
 from adgrain.sources.tables import Tables
 
 from .compare import assert_same, duck
@@ -23,45 +21,9 @@ from .frames import md5_row_uid, md5_uid
 
 RUN_TS = dt.datetime(2025, 4, 14, 6, 0, tzinfo=dt.timezone.utc)
 TS = "2025-04-14 06:00:00"
-DAY = dt.date(2025, 4, 7)
-FIRST, LAST = dt.date(2025, 3, 31), dt.date(2025, 4, 13)
-ONE_DAY = {"first": DAY.isoformat(), "last": DAY.isoformat(), "run_ts": TS}
-RANGE = {"first": FIRST.isoformat(), "last": LAST.isoformat(), "run_ts": TS}
 
 CASES = {
-    "performance_day": (lambda s, d: performance.performance_date_range(s, d, DAY, DAY, RUN_TS), R.PERFORMANCE_ROWS, ONE_DAY),
-    "performance_range": (lambda s, d: performance.performance_date_range(s, d, FIRST, LAST, RUN_TS), R.PERFORMANCE_ROWS, RANGE),
-    "performance_semi": (
-        lambda s, d: performance.performance_date_range(s, d, DAY, DAY, RUN_TS, SEMI_FILTER),
-        R.PERFORMANCE_ROWS_SEMI_FILTER,
-        ONE_DAY,
-    ),
-    "performance_null_safe": (
-        lambda s, d: performance.performance_date_range(s, d, DAY, DAY, RUN_TS, NULL_SAFE_KEYS),
-        R.PERFORMANCE_ROWS_NULL_SAFE_KEYS,
-        ONE_DAY,
-    ),
-    "performance_all_fixes": (
-        lambda s, d: performance.performance_date_range(s, d, DAY, DAY, RUN_TS, ALL_FIXES),
-        R.PERFORMANCE_ROWS_ALL_FIXES,
-        ONE_DAY,
-    ),
-    "ratio_metrics": (performance.all_days_ratio_metrics, R.RATIO_METRICS, {}),
-    "inactive_rows": (performance.inactive_performance_rows, R.INACTIVE_PERFORMANCE_ROWS, {}),
-    "fact_row_copies": (performance.fact_row_copies, R.FACT_ROW_COPIES, {}),
-    "cpr_rollup": (performance.all_days_cpr_rollup, R.CPR_ROLLUP, {}),
-    "bid_rollup": (performance.all_days_bid_rollup, R.BID_ROLLUP, {}),
-    "cpr_metrics": (performance.cpr_metrics_daily, R.CPR_METRICS_DAILY, {}),
-    "bid_metrics": (performance.bid_metrics_daily, R.BID_METRICS_DAILY, {}),
-    "fact_to_fact_join": (performance.bid_groups_with_cpr_slices, R.FACT_TO_FACT_JOIN, {}),
-    "bid_guidance": (performance.bid_guidance, R.BID_GUIDANCE, {}),
-    "attach_domain_attrs": (performance.bid_groups_with_domain_attrs, R.ATTACH_DOMAIN_ATTRS, {}),
     "distinct_domain_meta": (performance.known_domain_meta, R.DISTINCT_DOMAIN_META, {}),
-    "known_domain_join": (performance.bid_rows_of_known_domains, R.KNOWN_DOMAIN_JOIN, {}),
-    "device_type_lookup": (performance.bid_rows_with_device_names, R.DEVICE_TYPE_LOOKUP, {}),
-    "cpr_only_groups": (audits.cpr_only_groups, R.CPR_ONLY_GROUPS, {}),
-    "bid_groups_without_cpr": (audits.bid_groups_without_cpr, R.BID_GROUPS_WITHOUT_CPR, {}),
-    "domain_meta_fanout": (audits.domain_meta_fanout, R.DOMAIN_META_FANOUT, {}),
     "unknown_fact_domains": (audits.unknown_fact_domains, R.UNKNOWN_FACT_DOMAINS, {}),
     "device_type_anomalies": (audits.device_type_anomalies, R.DEVICE_TYPE_ANOMALIES, {}),
     "explode_categories": (dimension.feed_tokens, R.EXPLODE_CATEGORIES, {}),

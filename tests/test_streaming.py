@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from adgrain import columns as C
@@ -29,30 +30,67 @@ def run_to_end(query):
     assert query.exception() is None
 
 
-def test_bid_rollup_stream_with_late_files_and_restarts(spark, scratch):
+def assert_current(spark, log, source, lookups_root):
+    tables = Tables(spark, lookups_root)
+    meta = P.distinct_domain_meta(tables.domain_app_dim)
+    want = P.bid_rollup(spark.read.parquet(source), meta, P.device_lookup(tables.device_type_dim))
+    got = S.read_rollup(spark, log, S.BID, lookups_root)
+    assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
+
+
+def test_bid_rollup_with_late_files_restarts_and_compaction(spark, scratch):
     root = tables_dir("sf0.001")
-    tables = Tables(spark, root)
-    source = f"{scratch}/bid_source"
-    delivered = None
-    for part in arrivals(tables.bid_daily):
+    source, log = f"{scratch}/source", f"{scratch}/log"
+    for k, part in enumerate(arrivals(Tables(spark, root).bid_daily)):
         part.write.mode("append").parquet(source)
-        delivered = part if delivered is None else delivered.unionByName(part)
         # A fresh query each time: it resumes from the checkpoint.
-        run_to_end(S.start_rollup(spark, source, root, S.BID, f"{scratch}/changes", f"{scratch}/ckpt"))
+        run_to_end(S.start_rollup(spark, source, S.BID, log, f"{scratch}/ckpt"))
+        assert_current(spark, log, source, root)
+        assert S.compact_rollup(spark, log, S.BID) == k + 1
+        assert_current(spark, log, source, root)
     # A restart with nothing new changes nothing.
-    run_to_end(S.start_rollup(spark, source, root, S.BID, f"{scratch}/changes", f"{scratch}/ckpt"))
-    meta = P.distinct_domain_meta(tables.domain_app_dim)
-    devices = P.device_lookup(tables.device_type_dim)
-    want = P.bid_rollup(spark.read.parquet(source), meta, devices)
-    got = S.read_rollup(spark, f"{scratch}/changes", S.BID)
-    assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
+    run_to_end(S.start_rollup(spark, source, S.BID, log, f"{scratch}/ckpt"))
+    assert_current(spark, log, source, root)
+
+
+def test_compaction_while_a_batch_is_written_and_replayed(spark, scratch, monkeypatch):
+    root = tables_dir("sf0.001")
+    early, later, late = arrivals(Tables(spark, root).bid_daily)
+    log, source = f"{scratch}/log", f"{scratch}/source"
+    for k, part in enumerate((early, later)):
+        part.write.mode("append").parquet(source)
+        S._write_sums(part, log, S.BID, [k])
+    # The third batch has written its sums but no record yet when the log is compacted.
+    S._as(S.sum_by(late, S.BID.keys, [(m, m) for m, _ in S.BID.measures]), S.BID.partial_schema).write.parquet(f"{log}/sums-open")
+    assert S.compact_rollup(spark, log, S.BID) == 2
+    assert_current(spark, log, source, root)
+    # Its replay completes, twice over, and a replay of a compacted batch follows.
+    late.write.mode("append").parquet(source)
+    for batch, rows in ((2, late), (2, late), (1, later)):
+        S._write_sums(rows, log, S.BID, [batch])
+    assert_current(spark, log, source, root)
+
+
+def test_changed_lookups_hold_for_all_that_was_delivered(spark, scratch):
+    tables = Tables(spark, tables_dir("sf0.001"))
+    source, log, lookups = f"{scratch}/source", f"{scratch}/log", f"{scratch}/lookups"
+    tables.device_type_dim.write.parquet(f"{lookups}/device_type_dim.parquet")
+    tables.domain_app_dim.where("id % 2 = 0").write.parquet(f"{lookups}/domain_app_dim.parquet")
+    parts = arrivals(tables.bid_daily)
+    parts[0].write.mode("append").parquet(source)
+    run_to_end(S.start_rollup(spark, source, S.BID, log, f"{scratch}/ckpt"))
+    more = tables.domain_app_dim.where("id % 2 = 1").withColumn("SourceTable", F.lit("added for the test"))
+    more.unionByName(tables.domain_app_dim.limit(40)).write.mode("append").parquet(f"{lookups}/domain_app_dim.parquet")
+    parts[1].write.mode("append").parquet(source)
+    run_to_end(S.start_rollup(spark, source, S.BID, log, f"{scratch}/ckpt"))
+    assert_current(spark, log, source, lookups)
 
 
 def test_performance_stream_matches_batch(spark, scratch):
     root = tables_dir("sf0.001")
     tables = Tables(spark, root)
     bid_src, cpr_src = f"{scratch}/bid", f"{scratch}/cpr"
-    for bid_part, cpr_part in zip(arrivals(tables.bid_daily), arrivals(tables.cpr_daily)):
+    for bid_part, cpr_part in zip(arrivals(tables.bid_daily), arrivals(tables.cpr_daily), strict=True):
         bid_part.write.mode("append").parquet(bid_src)
         cpr_part.write.mode("append").parquet(cpr_src)
         run_to_end(
@@ -68,21 +106,7 @@ def test_performance_stream_matches_batch(spark, scratch):
     assert Counter(got.collect()) == Counter(want.collect())
 
 
-def test_compaction_keeps_the_current_rollup(spark, scratch):
-    root = tables_dir("sf0.001")
-    tables = Tables(spark, root)
-    source, changes, ckpt = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ckpt"
-    early, later, late = arrivals(tables.bid_daily)
-    for part in (early, later):
-        part.write.mode("append").parquet(source)
-        run_to_end(S.start_rollup(spark, source, root, S.BID, changes, ckpt))
-    before = Counter(S.read_rollup(spark, changes, S.BID).collect())
-    assert S.compact_rollup(spark, changes, S.BID, T1) == 1
-    assert Counter(S.read_rollup(spark, changes, S.BID).collect()) == before
-    # Batches after the compaction still apply on top of the base.
-    late.write.mode("append").parquet(source)
-    run_to_end(S.start_rollup(spark, source, root, S.BID, changes, ckpt))
-    meta = P.distinct_domain_meta(tables.domain_app_dim)
-    want = P.bid_rollup(spark.read.parquet(source), meta, P.device_lookup(tables.device_type_dim))
-    got = S.read_rollup(spark, changes, S.BID)
-    assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
+def test_a_stream_of_wrong_columns_does_not_start(spark, scratch):
+    Tables(spark, tables_dir("sf0.001")).bid_daily.withColumnRenamed("Fills", "Filled").write.parquet(f"{scratch}/source")
+    with pytest.raises(ValueError, match="bid_daily.Fills"):
+        S.start_rollup(spark, f"{scratch}/source", S.BID, f"{scratch}/log", f"{scratch}/ckpt")
