@@ -315,3 +315,19 @@ def approx_bid_cpm_quantiles(spark: SparkSession, tables_root: str, accuracy: in
     per_day = groups.groupBy(C.DAY).agg(F.count(F.lit(1)).alias("value_count"), q.alias("_q"))
     return per_day.select(C.DAY, "value_count", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
+
+
+def dimension_id_consolidation(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Snapshot rows that would move to another surrogate id if each domain kept its smallest one."""
+    rows = Tables(spark, tables_root).domain_category_dim.where(F.col(C.DOMAIN).isNotNull() & F.col("uid").isNotNull())
+    kept = rows.groupBy(C.DOMAIN).agg(F.min("uid").alias("kept_uid"), F.max("uid").alias("_last"))
+    kept = kept.where("kept_uid != _last").drop("_last")
+    return rows.join(kept, C.DOMAIN).where("uid != kept_uid").select(C.DOMAIN, C.CATEGORY_ID, "uid", "kept_uid")
+
+
+# The same rows in DuckDB.
+ROWS_TO_MOVE_TO_THE_SMALLEST_ID = """
+SELECT DOMAIN_NAME, METACATEGORY_ID, uid, kept FROM (
+    SELECT *, min(uid) OVER (PARTITION BY DOMAIN_NAME) AS kept FROM domain_category_dim WHERE DOMAIN_NAME IS NOT NULL
+) WHERE uid <> kept
+"""

@@ -32,9 +32,9 @@ from adgrain.operators.merge import (
     merge_update_changed,
     merge_upsert,
 )
-from adgrain.schemas import DIMENSION_SCHEMA
+from adgrain.schemas import DIMENSION_SCHEMA, input_schema
 from adgrain.sources.snapshots import SnapshotStore
-from adgrain.sources.tables import Tables, require_valid_inputs
+from adgrain.sources.tables import Tables, require_columns, require_valid_inputs
 
 @dataclass(frozen=True)
 class RefreshOptions:
@@ -113,6 +113,10 @@ def refresh_dimension(
     require_valid_inputs(tables, ["domain_source", "category_dim"])
     store = SnapshotStore(spark, store_root, DIMENSION_SCHEMA)
     previous = store.read(spark.read.parquet(first_snapshot) if first_snapshot else None)
+    return _write_next(tables, previous, store, run_ts, options, new_uid)
+
+
+def _write_next(tables: Tables, previous: DataFrame, store: SnapshotStore, run_ts: dt.datetime, options: RefreshOptions, new_uid: NewUid) -> str:
     staged, folder = store.stage(stage(tables, previous, run_ts, options, new_uid))
     try:
         return store.write(merge_upsert(previous, staged, run_ts, options.null_safe_changes), run_ts)
@@ -124,6 +128,36 @@ def refresh_dimension(
         store.drop_staged(folder)
 
 
+def refresh_named_table(
+    spark: SparkSession,
+    target: str,
+    feed: str,
+    categories: str,
+    store_root: str,
+    run_ts: dt.datetime,
+    options: RefreshOptions = DEFAULT,
+    new_uid: NewUid = random_uid,
+) -> str:
+    """Refresh the dimension in the catalog's Parquet table ``target``; returns its new folder.
+
+    ``feed`` and ``categories`` are catalog tables too. The next rows are
+    written under ``store_root`` and the table is then pointed at them in one
+    catalog change, so its name shows the old rows or the new ones. Columns
+    that the refresh does not know are carried along, NULL in new rows.
+    """
+    tables = Tables(spark, store_root)
+    for name, table in (("domain_source", feed), ("category_dim", categories)):
+        rows = spark.table(table)
+        require_columns(rows.schema, input_schema(name), table)
+        setattr(tables, name, rows)
+    previous = spark.table(target)
+    require_columns(previous.schema, DIMENSION_SCHEMA, target)
+    path = _write_next(tables, previous, SnapshotStore(spark, store_root, DIMENSION_SCHEMA), run_ts, options, new_uid)
+    spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(target)
+    return path
+
+
 def staged_rows(spark: SparkSession, tables_root: str, run_ts: dt.datetime) -> DataFrame:
     tables = Tables(spark, tables_root)
     return stage(tables, tables.domain_category_dim, run_ts)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adgrain import columns as C
 from adgrain.operators.lookups import distinct_domain_meta, known_domain_join
 from adgrain.operators.metrics import ratio_metrics
+from adgrain.operators.rollups import sum_by
 from adgrain.schemas import PERFORMANCE_SCHEMA
 from adgrain.sources.tables import Tables
 
@@ -98,3 +99,53 @@ def fact_load_audit(spark: SparkSession, fact_path: str) -> DataFrame:
     return per_day.join(stamps, on=C.DAY, how="left").select(
         C.DAY, "fact_rows", "distinct_keys", "repeated_keys", "max_copies", "load_stamps"
     )
+
+
+def category_performance_daily(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per report day and content category of the domains: sums of both facts and their nine ratios.
+
+    A fact row counts once in each category of its domain, and under NULL if
+    the dimension gives its domain none; categories do not add up to the day.
+    """
+    tables = Tables(spark, tables_root)
+    categories = tables.domain_category_dim.select(F.col(C.DOMAIN).alias("_domain"), C.CATEGORY_ID).dropna().distinct()
+    day_domain = [C.DAY, C.FACT_DOMAIN]
+    bid = sum_by(tables.bid_daily, day_domain, C.BID_MEASURES)
+    cpr = sum_by(tables.cpr_daily, day_domain, C.CPR_MEASURES)
+    both = bid.unionByName(cpr, allowMissingColumns=True)
+    placed = both.join(categories, both[C.FACT_DOMAIN] == categories["_domain"], "left")
+    sums = placed.groupBy(C.DAY, C.CATEGORY_ID).agg(
+        F.countDistinct(C.FACT_DOMAIN).alias("domains"),
+        *[F.sum(c).cast(both.schema[c].dataType).alias(c) for c in [*C.BID_SUMS, *C.CPR_SUMS]],
+    )
+    names = tables.category_dim.groupBy(F.col("UID").cast("string").alias("_id")).agg(
+        F.min("METACATEGORY_NAME").alias("METACATEGORY_NAME")
+    )
+    rated = ratio_metrics(sums.join(names, sums[C.CATEGORY_ID] == names["_id"], "left"))
+    return rated.select(
+        C.DAY,
+        C.CATEGORY_ID,
+        "METACATEGORY_NAME",
+        "domains",
+        "Impressions",
+        "BidSpendInUSD",
+        "CPRMarketImpressions",
+        "CPRMarketDemandPartnerSpendInUSD",
+        "CPRMarketPublisherRevenueInUSD",
+        *C.RATIO_COLUMNS,
+    )
+
+
+# The same sums in DuckDB, row by row, without the ratios.
+CATEGORY_SUMS_DAILY = """
+WITH given AS (SELECT DISTINCT DOMAIN_NAME d, METACATEGORY_ID c FROM domain_category_dim WHERE METACATEGORY_ID IS NOT NULL),
+facts AS (
+    SELECT ReportDay, RewrittenPageURLDomain d, Impressions i, SpendInUSD s, NULL m, NULL p, NULL r FROM bid_daily
+    UNION ALL
+    SELECT ReportDay, RewrittenPageURLDomain, NULL, NULL, CPRMarketImpressions, CPRMarketDemandPartnerSpendInUSD,
+        CPRMarketPublisherRevenueInUSD FROM cpr_daily
+)
+SELECT ReportDay, c, (SELECT min(METACATEGORY_NAME) FROM category_dim k WHERE CAST(k.UID AS VARCHAR) = c),
+    count(DISTINCT facts.d), CAST(sum(i) AS BIGINT), sum(s), CAST(sum(m) AS BIGINT), sum(p), sum(r)
+FROM facts LEFT JOIN given ON facts.d = given.d GROUP BY ReportDay, c
+"""

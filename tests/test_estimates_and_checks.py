@@ -8,8 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adgrain.plans.performance import bid_metrics_daily
 from adgrain.plans import audits, dimension
-from adgrain.plans import reference_sql as R
 from adgrain.sources.tables import Tables, require_valid_inputs
 
 from .compare import duck
@@ -38,11 +38,23 @@ def test_approx_distinct_domains_within_five_percent(spark, folder):
         assert abs(r.approx_domains - domains) <= 0.05 * domains
 
 
+def test_small_groups_of_domains_hardly_err(spark, scratch):
+    # Made up for the test: 3,000 groups of 10 to 20 domains.
+    groups = spark.range(3000).selectExpr("cast(id AS string) AS IABDistributionChannel", "10 + id % 11 AS n")
+    rows = groups.selectExpr("*", "explode(sequence(1, n)) AS k").selectExpr(
+        "DATE '2025-04-01' AS ReportDay", "IABDistributionChannel",
+        "concat('d', k, '.', IABDistributionChannel, '.example') AS RewrittenPageURLDomain",
+    )
+    rows.write.parquet(f"{scratch}/bid_daily.parquet")
+    got = audits.approx_distinct_domains_daily(spark, scratch)
+    assert got.where("abs(approx_domains - fact_rows) > 0.05 * fact_rows").count() == 0
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_bid_cpm_quantiles_are_values_near_their_ranks(spark, folder):
     root = tables_dir(folder)
     values = {}
-    for day, v in duck(root).execute(f"SELECT ReportDay, bid_cpm FROM ({R.BID_METRICS_DAILY}) WHERE bid_cpm IS NOT NULL").fetchall():
+    for day, v in bid_metrics_daily(spark, root).where("bid_cpm IS NOT NULL").select("ReportDay", "bid_cpm").collect():
         values.setdefault(day, []).append(v)
     got = audits.approx_bid_cpm_quantiles(spark, root).collect()
     assert {r.ReportDay for r in got} == set(values)

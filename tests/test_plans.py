@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from adgrain import columns as C
+from adgrain.operators.rollups import join_domains
 from adgrain.plans import dimension as D
 from adgrain.plans import performance as P
 from adgrain.sources.tables import Tables
@@ -37,3 +41,17 @@ def test_refresh_plan_has_no_pairs_or_python(spark):
     tables = Tables(spark, tables_dir("sf0.01"))
     plan = physical(D.next_snapshot(tables, tables.domain_category_dim, T1))
     assert not [word for word in FORBIDDEN if word in plan]
+
+
+def test_a_hot_domain_is_joined_by_several_tasks(spark):
+    groups = spark.range(4000).selectExpr(
+        "'hot.example' AS RewrittenPageURLDomain", "DATE '2025-04-01' AS ReportDay", "cast(id AS string) AS UserGeoCountry",
+        "'video' AS IABMediaSubtype", "'web' AS IABDistributionChannel", "'tv' AS IABDeviceType", "id AS PublisherAccountID",
+    )
+    domains = spark.createDataFrame([("hot.example", 2)], "domain_name string, _meta_rows int").hint("merge")
+    joined = join_domains(groups, domains)
+    assert joined.count() == 4000
+    spread = joined.groupBy(F.spark_partition_id()).count().collect() if joined.rdd.getNumPartitions() > 1 else []
+    slots = groups.select(F.pmod(F.xxhash64(*C.BID_KEYS[1:]), F.lit(8)).alias("slot")).groupBy("slot").count().collect()
+    assert len(slots) == 8 and max(r["count"] for r in slots) < 700
+    assert max((r["count"] for r in spread), default=0) < 4000

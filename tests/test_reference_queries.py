@@ -11,6 +11,7 @@ import os
 
 import pytest
 
+from adgrain import columns as C
 from adgrain.plans import audits, dimension, performance, reports
 from adgrain.plans import reference_sql as R
 from adgrain.sources.tables import Tables
@@ -42,6 +43,12 @@ CASES = {
     "domain_dim_change_summary": (audits.domain_dim_change_summary, R.DOMAIN_DIM_CHANGE_SUMMARY, {}),
     "duplicate_fact_deliveries": (reports.duplicate_fact_deliveries, R.DUPLICATE_FACT_DELIVERIES, {}),
     "domain_daily_totals": (reports.domain_daily_totals, R.DOMAIN_DAILY_TOTALS, {}),
+    "dimension_id_consolidation": (audits.dimension_id_consolidation, audits.ROWS_TO_MOVE_TO_THE_SMALLEST_ID, {}),
+    "category_performance": (
+        lambda s, d: reports.category_performance_daily(s, d).drop(*C.RATIO_COLUMNS),
+        reports.CATEGORY_SUMS_DAILY,
+        {},
+    ),
     "staged_rows_md5_ids": (
         lambda s, d: dimension.stage(Tables(s, d), Tables(s, d).domain_category_dim, RUN_TS, new_uid=md5_uid),
         R.STAGED_ROWS_MD5_IDS,

@@ -66,3 +66,31 @@ def test_snapshot_folders_are_never_reused(spark, scratch):
     assert first != second
     assert store(spark, f"{scratch}/s").current().version == 2
     assert spark.read.parquet(first).count() == spark.read.parquet(second).count() == 1
+
+
+def test_a_snapshot_without_ids_stops_the_refresh(spark, scratch):
+    write_inputs(spark, f"{scratch}/in", [("a", "1", "A", None, None, None)], [(1, "News", None, None)])
+    D.refresh_dimension(spark, f"{scratch}/in", f"{scratch}/first", T1)
+    renamed = store(spark, f"{scratch}/first").read().withColumnRenamed("uid", "id")
+    renamed.write.parquet(f"{scratch}/renamed")
+    with pytest.raises(ValueError, match="snapshot.uid"):
+        D.refresh_dimension(spark, f"{scratch}/in", f"{scratch}/next", T2, first_snapshot=f"{scratch}/renamed")
+    assert store(spark, f"{scratch}/next").current() is None
+
+
+def test_named_table_keeps_its_own_columns(spark, scratch):
+    feed = [("a", "1,2", "A2", None, None, None), ("b", "1", "B", None, None, None)]
+    write_inputs(spark, f"{scratch}/old", [("a", "1", "A", None, None, None)], [(1, "News", None, None)])
+    write_inputs(spark, f"{scratch}/new", feed, [(1, "News", None, None)])
+    D.refresh_dimension(spark, f"{scratch}/old", f"{scratch}/store", T1)
+    names = {"dims_of_test": None, "feed_of_test": "domain_source", "categories_of_test": "category_dim"}
+    store(spark, f"{scratch}/store").read().withColumn("note", F.lit("ours")).write.saveAsTable("dims_of_test", path=f"{scratch}/dims")
+    for name, table in list(names.items())[1:]:
+        spark.read.parquet(f"{scratch}/new/{table}.parquet").write.saveAsTable(name, path=f"{scratch}/{name}")
+    try:
+        D.refresh_named_table(spark, *names, f"{scratch}/named", T2)
+        rows = {(r.DOMAIN_NAME, r.METACATEGORY_ID): (r.IAB2_TIER_1_NAME, r.note) for r in spark.table("dims_of_test").collect()}
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
+    assert rows == {("a", "1"): ("A2", "ours"), ("a", "2"): ("A2", None), ("b", "1"): ("B", None)}
