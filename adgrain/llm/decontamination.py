@@ -100,6 +100,8 @@ def shard_matches(texts: list[np.ndarray], items: Items) -> list[list[tuple[int,
     order = suffix_array(words[: len(place)], items.window)
     first, last = _bound(words, order, items, False), _bound(words, order, items, True)
     hits = last - first
+    if not hits.any():
+        return found
     suffix = np.repeat(np.arange(len(hits)), hits)
     at = place[order[np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(first, hits)]]
     # Windows that follow one another in both texts are one longer match.

@@ -53,6 +53,13 @@ def test_longest_match_has_its_place(spark):
     assert [tuple(m) for m in row["matches"]] == [("1", 1, 30)]
 
 
+def test_words_of_an_item_in_another_order_are_no_match(spark):
+    passage = invented(9, 30)
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    (row,) = benchmark_matches(frame(spark, [" ".join(passage[::-1])]), benchmark).collect()
+    assert row["n_words"] == 30 and not row["matches"]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = odd_texts() + ["a  b \n\n c's d", "<|endoftext|> x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
