@@ -44,6 +44,11 @@ def shingles(words: list[bytes], hashes: WordHashes) -> np.ndarray:
     return np.unique(window_hashes(hashes.of(words), length) + np.uint64(SHINGLE_WORDS - length))
 
 
+def text_shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """The shingles of a text with its ASCII letters lower-cased."""
+    return shingles(split_words(text and text.encode().lower().decode()), hashes)
+
+
 def sketch(values: np.ndarray) -> np.ndarray:
     """16-bit registers of a non-empty set: leading zeros of each bucket's smallest hash, then its next bits."""
     least = np.full(REGISTERS, 2**64 - 1, np.uint64)
@@ -55,17 +60,16 @@ def sketch(values: np.ndarray) -> np.ndarray:
     return (zeros << MANTISSA_BITS | mantissa).astype(np.uint16)
 
 
-def chance_agreement(size: np.ndarray, other: int) -> np.ndarray:
-    """The share of registers on which disjoint sets of these sizes agree by chance."""
-    zeros = np.arange(64)[:, None]
-    at = lambda n: (1 - 0.5 ** (zeros + 1)) ** n - (1 - 0.5**zeros) ** n
-    return (at(np.asarray(size)[None]) * at(other)).sum(axis=0) / 2**MANTISSA_BITS
+def register_chances(sizes: np.ndarray) -> np.ndarray:
+    """For sets of these sizes, the chance of each number of leading zeros in a register."""
+    zeros, sizes = np.arange(64), np.asarray(sizes)[:, None]
+    return (1 - 0.5 ** (zeros + 1)) ** sizes - (1 - 0.5**zeros) ** sizes
 
 
-def estimated_similarity(sketches: np.ndarray, sizes: np.ndarray, one: np.ndarray, size: int) -> np.ndarray:
-    """Jaccard similarity of each sketched set to ``one``, corrected for chance agreement."""
-    chance = chance_agreement(sizes, size)
-    return ((sketches == one).mean(axis=1) - chance) / (1 - chance)
+def estimated_similarity(sketches: np.ndarray, chances: np.ndarray, one: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of each sketched set to ``one``, corrected for registers that agree by chance."""
+    by_chance = chances @ chance / 2**MANTISSA_BITS
+    return ((sketches == one).mean(axis=1) - by_chance) / (1 - by_chance)
 
 
 def _sketched(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -73,18 +77,12 @@ def _sketched(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in texts:
         rows = []
         for text in batch:
-            values = shingles(split_words(text and text.encode().lower().decode()), hashes)
+            values = text_shingles(text, hashes)
             found = (xxhash.xxh3_128_digest(values.tobytes()), sketch(values).tobytes()) if len(values) else (None, None)
             rows.append((len(values), *found))
         yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch"])
 
 
-def _shingle_bytes(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    hashes = WordHashes()
-    for batch in texts:
-        yield pd.Series([shingles(split_words(t.encode().lower().decode()), hashes).tobytes() for t in batch])
-
-
 def _candidates(classes: DataFrame) -> DataFrame:
     """(class_id, cluster): classes that agree on a band, directly or through others."""
     band = F.expr(f"substring(sketch, band * {2 * BAND_REGISTERS} + 1, {2 * BAND_REGISTERS})")
@@ -97,30 +95,38 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
 
 def _linked(similarity: float):
+    slack = DOUBT * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+
     def links(group: pd.DataFrame) -> pd.DataFrame:
         """One link less than there are documents, for each set of documents linked with one another."""
         group = group.sort_values("class_id", ignore_index=True)
-        ids, block = group["class_id"].to_numpy(), group["block"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        ids, block, hashes = group["class_id"].to_numpy(), group["block"].to_numpy(), WordHashes()
+        sets = [text_shingles(text, hashes) for text in group["text"]]
         sizes, sketches = np.array([len(s) for s in sets]), np.stack([sketch(s) for s in sets])
+        chances = register_chances(sizes)
         both = group["one"].iloc[0] != group["two"].iloc[0]
-        root, found = np.arange(len(ids)), []
+        root, found, centre = np.arange(len(ids)), [], 0
+
+        def link(j: int, k: int) -> bool:
+            common = len(np.intersect1d(sets[j], sets[k], assume_unique=True))
+            if not common or common < similarity * (sizes[j] + sizes[k] - common):
+                return False
+            root[root == max(root[j], root[k])] = min(root[j], root[k])
+            found.append((ids[k], ids[j]))
+            return True
+
         for k in range(1, len(ids)):
+            # The set that the last ones were linked with often settles the next one too.
+            link(centre, k)
             open_ = np.flatnonzero((root[:k] != root[k]) & (~both | (block[:k] != block[k])))
-            close = np.minimum(sizes[open_], sizes[k]) >= similarity * np.maximum(sizes[open_], sizes[k])
-            open_ = open_[close]
+            open_ = open_[np.minimum(sizes[open_], sizes[k]) >= similarity * np.maximum(sizes[open_], sizes[k])]
             if not len(open_):
                 continue
-            slack = DOUBT * (similarity * (1 - similarity) / REGISTERS) ** 0.5
-            likely = estimated_similarity(sketches[open_], sizes[open_], sketches[k], sizes[k])
+            likely = estimated_similarity(sketches[open_], chances[open_], sketches[k], chances[k])
             order = np.argsort(-likely, kind="stable")
             for j in open_[order[: np.count_nonzero(likely >= similarity - slack)]]:
-                if root[j] == root[k]:
-                    continue
-                common = len(np.intersect1d(sets[j], sets[k], assume_unique=True))
-                if common >= similarity * (sizes[j] + sizes[k] - common):
-                    root[root == max(root[j], root[k])] = min(root[j], root[k])
-                    found.append((ids[k], ids[j]))
+                if root[j] != root[k] and link(j, k):
+                    centre = j
         return pd.DataFrame(found, columns=["node", "other"], dtype="int64")
 
     return links
@@ -131,17 +137,16 @@ def similar_classes(documents: DataFrame, classes: DataFrame, similarity: float)
 
     The members of a cluster are compared in blocks of bounded size, each
     block with itself and with every other one, so a large cluster is spread
-    over many tasks.
+    over many tasks. Blocks are dealt before the texts are joined, and texts
+    travel instead of their shingles, which take several times the space.
     """
-    clusters = _candidates(classes)
+    clusters = staged(_candidates(classes).join(classes.select("class_id", "n_shingles"), "class_id"), "clusters")
+    blocks = F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).alias("blocks")
+    dealt = clusters.join(clusters.groupBy("cluster").agg(blocks), "cluster")
+    dealt = dealt.select("class_id", "cluster", "blocks", F.pmod(F.xxhash64("class_id"), "blocks").alias("block"))
     texts = documents.select(F.col("doc_id").alias("class_id"), "text").where("text IS NOT NULL")
-    shingles_of = F.pandas_udf(_shingle_bytes, "binary")
-    members = texts.join(clusters, "class_id").select("class_id", "cluster", shingles_of("text").alias("shingles"))
-    members = staged(members.dropDuplicates(["class_id"]), "shingles")
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).alias("blocks"))
-    blocks = members.join(staged(sizes, "clusters"), "cluster")
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks"))
-    pairs = blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = texts.join(dealt, "class_id").groupBy("class_id", "cluster", "block", "blocks").agg(F.max("text").alias("text"))
+    pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = pairs.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with", "blocks")
     return pairs.groupBy("cluster", "one", "two").applyInPandas(_linked(similarity), "node long, other long")
 
@@ -157,13 +162,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.75) -> Dat
 
     Documents without words are linked with nothing and kept. Rows without a
     doc_id are kept, with a null component_id, and link nothing. Repeated rows
-    are in one group and flagged alike. Other columns are not read.
+    are in one group and flagged alike; of different texts under one doc_id,
+    the last in order is compared with others. Other columns are not read.
     """
     sketch_text = F.pandas_udf(_sketched, "n_shingles long, set_key binary, sketch binary")
     sketched = documents.select("doc_id", sketch_text("text").alias("s")).select("doc_id", "s.*")
     sketched = staged(sketched, "sketches")
     sets = sketched.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key")
-    classes = staged(sets.agg(F.min("doc_id").alias("class_id"), F.first("sketch").alias("sketch")), "classes")
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "sketch")]
+    classes = staged(sets.agg(F.min("doc_id").alias("class_id"), *firsts), "classes")
     linked = connected_components(similar_classes(documents, classes, similarity))
     linked = linked.select(F.col("node").alias("class_id"), "component")
     grouped = classes.select("set_key", "class_id").join(linked, "class_id", "left")
