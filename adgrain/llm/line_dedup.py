@@ -1,9 +1,9 @@
-"""Removal of runs of lines that stand earlier in the corpus.
+"""Removal of long lines and runs of lines that stand earlier in the corpus.
 
-Lines are hashed, and of every few consecutive pairs of lines the one with the
-smallest hash is a fingerprint, so that any longer run which stands twice has
-a fingerprint in common. Each fingerprint is joined with its first position in
-the corpus, the match is extended both ways line by line, and the later run is
+Lines are hashed. Each pair of consecutive lines is a fingerprint, or of every
+few pairs only the one with the smallest hash, and so is each line that is a
+passage of its own. Each fingerprint is joined with its first position in the
+corpus, the match is extended both ways line by line, and the later run is
 deleted.
 """
 
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from adgrain.llm.words import sliding_min, window_hashes
 from adgrain.sources.shared import staged
 
-#: Consecutive lines in a fingerprint: the shortest run that is deleted.
+#: Consecutive lines in a fingerprint: the shortest run of short lines that is deleted.
 GRAM = 2
+#: Words from which on a single line is a passage and deleted by itself.
+LONG_LINE = 50
 
 
 def line_hashes(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -33,22 +35,24 @@ def line_hashes(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
     return lines, place, np.fromiter(hashes, np.uint64, len(place))
 
 
-def fingerprints(hashes: np.ndarray, guaranteed: int) -> list[dict]:
-    """The winnowed pairs of lines; every run of ``guaranteed`` lines holds one of them."""
+def fingerprints(hashes: np.ndarray, long: np.ndarray, guaranteed: int) -> list[dict]:
+    """The lines at the places ``long``, and winnowed pairs of lines; every run of ``guaranteed`` lines holds such a pair."""
     grams = window_hashes(hashes, GRAM)
-    if not len(grams):
-        return []
-    least = sliding_min(grams, min(guaranteed - GRAM + 1, len(grams)))
-    chosen = np.flatnonzero(np.isin(grams, least))
-    return [{"key": int(k), "line": int(p)} for k, p in zip(grams[chosen].view(np.int64), chosen, strict=True)]
+    chosen = np.zeros(0, np.int64)
+    if len(grams):
+        least = sliding_min(grams, min(guaranteed - GRAM + 1, len(grams)))
+        chosen = np.flatnonzero(np.isin(grams, least))
+    keys = np.concatenate([window_hashes(hashes, 1)[long], grams[chosen]]).view(np.int64)
+    return [{"key": k, "line": p} for k, p in zip(keys.tolist(), [*long.tolist(), *chosen.tolist()], strict=True)]
 
 
 def _hashed(guaranteed: int):
     def hashed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            hashes = line_hashes(text)[2]
-            rows.append((hashes.tobytes(), fingerprints(hashes, guaranteed)))
+            lines, place, hashes = line_hashes(text)
+            long = np.flatnonzero([len(lines[k].split()) >= LONG_LINE for k in place])
+            rows.append((hashes.tobytes(), fingerprints(hashes, long, guaranteed)))
         return pd.DataFrame(rows, columns=["lines", "prints"])
 
     return F.pandas_udf(hashed, "lines binary, prints array<struct<key:long,line:long>>")
@@ -86,7 +90,7 @@ def _extend(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterat
         ])
 
 
-def repeated_runs(documents: DataFrame, guaranteed: int = 3) -> DataFrame:
+def repeated_runs(documents: DataFrame, guaranteed: int = 2) -> DataFrame:
     """(doc_id, runs): runs of non-blank lines, counted from 0, that stand earlier in the corpus."""
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
     hashed = texts.select("doc_id", _hashed(guaranteed)("text").alias("h")).select("doc_id", "h.*")
@@ -120,17 +124,17 @@ def _cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed_lines"])
 
 
-def remove_repeated_lines(documents: DataFrame, guaranteed: int = 3) -> DataFrame:
-    """``documents`` without runs of lines that stand earlier, and the columns n_lines and n_removed_lines.
+def remove_repeated_lines(documents: DataFrame, guaranteed: int = 2) -> DataFrame:
+    """``documents`` without long lines and runs of lines that stand earlier, and the columns n_lines and n_removed_lines.
 
     Earlier means in a document with a smaller doc_id, or further up in the
     same one. Every run of at least ``guaranteed`` lines that stands earlier
-    is found; what is deleted is the run around each fingerprint, as far as it
-    agrees with the fingerprint's first position in the corpus, which is two
-    lines at least. Lines are compared without white space at their ends, and
-    blank lines are passed over and kept.
+    is found, and every single line of at least 50 words; what is deleted is
+    the run around each fingerprint, as far as it agrees with the
+    fingerprint's first position in the corpus. Lines are compared without
+    white space at their ends, and blank lines are passed over and kept.
 
-    Single lines are never deleted. Null and empty texts stay as they are,
+    Shorter lines that are repeated without a neighbour stay. Null and empty texts stay as they are,
     as do rows without a doc_id. Repeated rows lose the same lines. Input
     columns named like the two new ones are replaced.
     """

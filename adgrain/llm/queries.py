@@ -59,7 +59,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """The documents without runs of lines that stand earlier in the corpus."""
+    """The documents without long lines and runs of lines that stand earlier in the corpus."""
     return remove_repeated_lines(table(spark, root, "documents"))
 
 

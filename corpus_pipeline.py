@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops runs of lines that stand earlier, and documents of which nothing is left then."""
+    """Drops long lines and runs of lines that stand earlier, and documents of which nothing is left then."""
     cut = remove_repeated_lines(docs).where("n_removed_lines = 0 OR trim(text) != ''")
     changed = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed.cast("long")).select(*docs.columns)

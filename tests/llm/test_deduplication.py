@@ -8,7 +8,7 @@ from adgrain.llm.components import connected_components
 from adgrain.llm.line_dedup import remove_repeated_lines
 from adgrain.llm.near_duplicates import near_duplicate_groups
 from adgrain.llm.substring_dedup import levels, remove_repeated_substrings
-from tests.llm.texts import frame, odd_texts
+from tests.llm.texts import frame, invented, odd_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,3 +102,17 @@ def test_every_run_of_three_lines_is_found(spark):
     texts = ["\n".join(lines)] + ["\n".join([f"a{k}", *lines[k : k + 3], f"b{k}"]) for k in range(28)]
     removed = remove_repeated_lines(frame(spark, texts)).where("doc_id > 0").select("n_removed_lines").distinct()
     assert [tuple(r) for r in removed.collect()] == [(3,)]
+
+
+def test_every_repeated_pair_of_lines_is_found(spark):
+    lines = [f"l{k}" for k in range(30)]
+    texts = ["\n".join(lines)] + ["\n".join([f"a{k}", *lines[k : k + 2], f"b{k}"]) for k in range(29)]
+    removed = remove_repeated_lines(frame(spark, texts)).where("doc_id > 0").select("n_removed_lines").distinct()
+    assert [tuple(r) for r in removed.collect()] == [(2,)]
+
+
+def test_a_repeated_line_of_fifty_words_goes_alone(spark):
+    passage, shorter = " ".join(invented(6, 50)), " ".join(invented(7, 49))
+    texts = [f"{passage}\na\n{shorter}", f"b\n {passage}\nc", passage, shorter, f"d\n{passage}\ne\n{passage}"]
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_lines(frame(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "b\nc", 2: "", 3: shorter, 4: "d\ne"}
