@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
+from collections.abc import Container
+from enum import IntEnum
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -15,14 +19,17 @@ from adgrain.sources.shared import staged
 
 #: Elements that hold no text of the article.
 FURNITURE_TAGS = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea dialog menu iframe svg".split()
+    "head title script style noscript template nav header footer aside button select textarea dialog menu iframe svg".split()
 )
-#: Words in an element's class, id or role that say the same.
-FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav|navbar|navigation|breadcrumbs?|header|footer"
-    r"|sidebar|side|widget|notice|cookies?|consent|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social"
-    r"|related|recommended|comments?|replies|disqus|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+_WORDS = (
+    "(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav|navbar|navigation|breadcrumbs?|header|footer"
+    "|sidebar|side|widget|notice|cookies?|consent|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social"
+    "|related|recommended|comments?|replies|disqus|complementary|contentinfo|search)"
+)
+#: Names in an element's class, id or role that say the same. Others that merely contain such a
+#: word, like no-sidebar or comments-open, describe the layout of what may be the whole page.
+FURNITURE_NAMES = re.compile(
+    rf"(?:^|\s)(?:site[_-]+)?{_WORDS}(?:[_-]+(?:{_WORDS}|area|bar|box|buttons?|form|items?|links?|list|posts?|slot))*(?:$|\s)", re.I
 )
 #: Elements that stand within a line; all others end a block.
 INLINE_TAGS = frozenset(
@@ -31,63 +38,129 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = ("article", "main")
+#: Elements that can stand in a head; any other ends it.
+HEAD_TAGS = frozenset("base link meta title style script noscript template".split())
+_CELLS, _TERMS = (("td", "th"), ("tr", "table")), (("dt", "dd"), ("dl",))
+#: Elements whose end tag may be left out: the open elements they end, and those they don't look beyond.
+SIBLINGS = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (("tr",), ("table",))
+}
+TABLE_TAGS = frozenset("table caption thead tbody tfoot tr td th".split())
 #: Share of a page's text from which on a page that has it too is a copy.
 COPIED = 0.9
 #: Parts of a URL's path that are looked at for near pages.
 PATH_PARTS = 8
 
 
+class Shown(IntEnum):
+    """Whether an element's text belongs to the page's text."""
+
+    YES = 0
+    IF_ONLY = 1  # an article within furniture told by its name: only if no other article is shown
+    NOT_BY_NAME = 2
+    NEVER = 3
+
+
+class _Element(NamedTuple):
+    tag: str
+    shown: Shown
+    inside: str  # "article", "main" or neither
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, in an article) for each block outside of furniture."""
+    """Collects (text, shown, inside) for each block outside of furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, Shown, str]] = []
         self.text: list[str] = []
-        self.hidden, self.depth, self.articles, self.marked = "", 0, 0, False
+        self.place = (Shown.YES, "")
+        #: Open elements; those within a line only where one of them hides its text.
+        self.open = [_Element("", Shown.YES, "")]
+        self.count = Counter()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((text, self.articles > 0))
+            self.blocks.append((text, *self.place))
         self.text = []
 
+    def innermost(self, tags: tuple[str, ...], stops: Container[str]) -> int:
+        """The place of the innermost open element of ``tags``, or 0 if there is none inside of ``stops``."""
+        if any(self.count[tag] for tag in tags):
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag in tags:
+                    return k
+                if self.open[k].tag in stops:
+                    break
+        return 0
+
+    def end_elements(self, first: int) -> None:
+        """End the open elements from place ``first`` on; 0 ends none."""
+        if first:
+            self.count.subtract(element.tag for element in self.open[first:])
+            del self.open[first:]
+
+    def end_implied(self, tag: str) -> None:
+        """End the elements that ``tag`` ends by its start."""
+        if tag == "body":
+            self.end_elements(self.innermost(("head",), ()))
+        elif self.open[-1].tag == "head" and tag not in HEAD_TAGS:
+            self.end_elements(len(self.open) - 1)
+        if tag not in INLINE_TAGS and self.count["p"]:
+            k = len(self.open) - 1
+            while self.open[k].tag in INLINE_TAGS:
+                k -= 1
+            self.end_elements(k if self.open[k].tag == "p" else 0)
+        if tag in SIBLINGS:
+            tags, stops = SIBLINGS[tag]
+            self.end_elements(self.innermost(tags, (*stops, *ARTICLE_TAGS)))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden == "p" and tag not in INLINE_TAGS:
-            self.hidden = ""  # an open paragraph ends where the next block begins
-        if self.hidden:
-            self.depth += tag == self.hidden
+        self.handle_startendtag(tag, attrs)
+        if tag in VOID_TAGS:
             return
-        if tag not in INLINE_TAGS:
-            self.end_block()
-        elif tag == "br":
-            self.text.append(" ")
-        said = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hides = tag in FURNITURE_TAGS or (tag not in ("html", "body") and FURNITURE_WORDS.search(said))
-        if hides and tag not in VOID_TAGS:
-            self.hidden, self.depth = tag, 1
-        elif tag in ARTICLE_TAGS:
-            self.articles, self.marked = self.articles + 1, True
+        _, shown, inside = above = self.open[-1]
+        if shown == Shown.NEVER or tag in FURNITURE_TAGS:
+            shown = Shown.NEVER
+        elif tag == "main":
+            shown, inside = Shown.YES, inside or tag
+        elif tag == "article" and inside != tag:
+            shown, inside = min(shown, Shown.IF_ONLY), tag
+        elif tag not in ("html", "body"):
+            said = (value or "" for name, value in attrs if name in ("class", "id", "role"))
+            if tag == "form" or any(map(FURNITURE_NAMES.search, said)):
+                shown = Shown.NOT_BY_NAME
+        if tag not in INLINE_TAGS or above.tag in INLINE_TAGS or shown != above.shown:
+            self.open.append(_Element(tag, shown, inside))
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if not self.hidden and tag not in INLINE_TAGS:
+        if tag not in INLINE_TAGS:
             self.end_block()
         elif tag == "br":
             self.text.append(" ")
+        self.end_implied(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            self.depth -= tag == self.hidden
-            if not self.depth:
-                self.hidden = ""
+        if tag in INLINE_TAGS:
+            if self.open[-1].tag in INLINE_TAGS:
+                k = len(self.open) - 1
+                while self.open[k].tag in INLINE_TAGS and self.open[k].tag != tag:
+                    k -= 1
+                self.end_elements(k if self.open[k].tag == tag else 0)
             return
-        if tag not in INLINE_TAGS:
-            self.end_block()
-        if tag in ARTICLE_TAGS:
-            self.articles = max(0, self.articles - 1)
+        self.end_block()
+        # A stray end tag in an article or a table cell ends nothing around it.
+        stops = () if tag in ARTICLE_TAGS else ARTICLE_TAGS if tag in TABLE_TAGS else (*ARTICLE_TAGS, "td", "th")
+        self.end_elements(self.innermost((tag,), stops))
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if self.open[-1].tag == "head" and data.strip():
+            self.end_elements(len(self.open) - 1)
+        _, shown, inside = self.open[-1]
+        if shown <= Shown.IF_ONLY:
             self.text.append(data)
+            self.place = (shown, inside)
 
 
 def page_blocks(html: str | None) -> tuple[bool, list[str]]:
@@ -96,7 +169,10 @@ def page_blocks(html: str | None) -> tuple[bool, list[str]]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.marked, [text for text, inside in parser.blocks if inside or not parser.marked]
+    sure = {inside for _, shown, inside in parser.blocks if shown == Shown.YES}
+    blocks = [(text, inside) for text, shown, inside in parser.blocks if shown == Shown.YES or "article" not in sure]
+    marked = bool(sure - {""})
+    return marked, [text for text, inside in blocks if inside or not marked]
 
 
 def _parsed(pages: pd.Series) -> pd.DataFrame:
@@ -152,7 +228,10 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments are told by their elements and by the class, id or role of
-    elements. Where a page marks its article (``article`` or ``main``), that
+    elements. A ``main`` or an outer ``article`` is never hidden by its own
+    name. One within an element that is named like furniture counts too; an
+    ``article`` there only if the page shows no other, since comments and
+    teasers are often marked as articles. Where a page marks its article (``article`` or ``main``), that
     is the text. Every other page is compared with the page whose URL shares
     the most path parts on the same host: the lines of their longest common
     subsequence are template and go, unless they are nearly all of the page.

@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer, models
 
 from adgrain.llm.decontamination import benchmark_matches, remove_contaminated, words_hit
-from adgrain.llm.html_text import main_text, shared_lines
+from adgrain.llm.html_text import main_text, page_blocks, shared_lines
 from adgrain.llm.language import fit_languages, identify_languages
 from adgrain.llm.packing import pack
 from adgrain.llm.quality import fit_quality, grade_documents
@@ -145,6 +145,26 @@ def test_page_texts(spark):
     ]
 
 
+def test_articles_are_not_hidden_by_names_around_them():
+    # Made-up pages, each with the one block "story" as its article.
+    pages = [
+        '<main class="content with-sidebar">story</main>',
+        '<div class="page no-sidebar">story</div>',
+        '<article class="post comments-open">story</article>',
+        '<article class="widget">story</article><div class="share-buttons">x</div>',
+        '<div class="sidebar"><div><main><div class="ad">x</div>story</main></div></div>',
+        '<form id="all"><div class="widget"><article>story<p class="ad">x</article></div></form>',
+        '<main><article>story</article><div id="comments"><article class="comment">x</article></div></main>',
+        "<head><title>x</title><body>story",
+        "<head><meta charset='utf-8'><title>x</title><p>story",
+        "<head><title>x</title>story",
+        "<ul><li class='menu-item'>x<li class='menu-item'>x</ul>story",
+        "<div><article></div>story</article></div>",
+        "<p><span class='ad'>x <span>x</span> x</span>story</p>",
+    ]
+    assert [page_blocks(html)[1] for html in pages] == [["story"]] * len(pages)
+
+
 def test_shared_lines_are_a_common_subsequence():
     assert shared_lines([1, 2, 3, 4, 5], [1, 9, 3, 2, 4]) in ([0, 1, 3], [0, 2, 3])
     assert shared_lines([1, 1, 2], [1, 2, 2]) == [0, 2]
