@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +17,7 @@ from adgrain.llm.words import REMEMBERED
 from adgrain.sources.shared import staged
 
 LONGEST_GRAM = 5
-#: Labelled documents the frequencies are taken from: those with the smallest hashes of their ids.
+#: Labelled documents the frequencies are taken from: of each language those with the smallest hashes of their ids.
 FIT_DOCUMENTS = 10_000
 #: Words and n-grams of each length in the model, the most frequent ones.
 FIT_TERMS = 50_000
@@ -60,10 +61,33 @@ def _term_counts(documents: DataFrame) -> DataFrame:
     return pieces.unionByName(words.withColumn("size", F.lit(0)))
 
 
+def _sampled_ids(labelled: DataFrame, limit: int) -> DataFrame:
+    """(doc_id): about ``limit`` documents, as many of each language as there are or as its equal share allows."""
+    counts = sorted(labelled.groupBy("lang").count().collect(), key=lambda r: (r["count"], r["lang"]))
+    shares, left = {}, limit
+    for k, row in enumerate(counts):
+        shares[row["lang"]] = min(row["count"], max(1, left // (len(counts) - k)))
+        left -= shares[row["lang"]]
+    # Only the smallest hashes come to the driver: twice the share and some more, so that enough are among them.
+    bounds = [(r["lang"], int(2**32 * min(1, (2 * shares[r["lang"]] + 50) / r["count"]))) for r in counts]
+    spark = labelled.sparkSession
+    drawn = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(2**32)).alias("hash"))
+    drawn = drawn.join(F.broadcast(spark.createDataFrame(bounds, "lang string, bound long")), "lang").where("hash < bound")
+    found, ids = Counter(), []
+    for row in sorted(drawn.select("hash", "doc_id", "lang").distinct().collect()):
+        if found[row["lang"]] < shares[row["lang"]]:
+            found[row["lang"]] += 1
+            ids.append((row["doc_id"],))
+    return spark.createDataFrame(ids, labelled.select("doc_id").schema).distinct()
+
+
 def fit_languages(documents: DataFrame, limit: int = FIT_DOCUMENTS, terms: int = FIT_TERMS) -> LanguageModel:
-    """The model for documents (doc_id, text, lang), from at most ``limit`` of them; nulls are left out."""
+    """The model for documents (doc_id, text, lang), from about ``limit`` of them; nulls are left out.
+
+    The sample is drawn within each language, so that rare ones are in the model too.
+    """
     labelled = documents.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
-    chosen = F.broadcast(labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    chosen = F.broadcast(_sampled_ids(labelled, limit))
     counted = staged(_term_counts(labelled.join(chosen, "doc_id")), "terms")
     by_lang = F.collect_list(F.struct("lang", "n")).alias("by_lang")
     by_term = counted.groupBy("size", "term").agg(F.sum("n").alias("total"), by_lang)

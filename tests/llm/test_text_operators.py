@@ -103,6 +103,13 @@ def test_languages_by_words_and_unseen_words(spark):
     assert identify_languages(frame(spark, ["word"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_a_rare_language_is_in_a_bounded_sample(spark):
+    told = [(k, "the house and the garden", "en") for k in range(400)] + [(400 + k, "das haus und der garten", "de") for k in range(2)]
+    model = fit_languages(spark.createDataFrame(told, "doc_id long, text string, lang string"), limit=10)
+    assert model.languages == ["de", "en"]
+    assert identify_languages(frame(spark, ["der garten"]), model).first()["lang_pred"] == "de"
+
+
 def test_grades_of_held_out_documents(spark):
     kinds = ["good", "spoilt", "spoilt ruined"]
     texts = [" ".join([*invented(k, 40, 3000), kinds[k % 3]]) for k in range(600)]
