@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adgrain.sources.shared import staged
+
 #: Bytes that are no part of a word: ASCII without digits and letters.
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Characters of benchmark text handed to the tasks at a time.
@@ -166,17 +168,18 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     counts words from 0. Null and empty texts have no words, and items without
     words match nothing. Other columns are not read. Benchmarks of more than
     ``BLOCK_CHARS`` characters are searched in blocks, each over all
-    documents; rows that share a doc_id are then judged together.
+    documents. Each row is judged by itself, also where doc_ids repeat.
     """
     context = documents.sparkSession.sparkContext
-    found = []
-    for rows in _blocks(benchmark):
-        search = _search(context.broadcast(rows), window)
-        found.append(documents.select("doc_id", search("text").alias("r")).select("doc_id", "r.*"))
-    if len(found) == 1:
-        return found[0]
-    together = reduce(DataFrame.unionAll, found).groupBy("doc_id")
-    return together.agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    searches = [_search(context.broadcast(rows), window) for rows in _blocks(benchmark)]
+    if len(searches) == 1:
+        return documents.select("doc_id", searches[0]("text").alias("r")).select("doc_id", "r.*")
+    # Numbered rows are written once, so that every search sees the same numbers.
+    numbered = staged(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered")
+    found = [numbered.select("row", "doc_id", search("text").alias("r")).select("row", "doc_id", "r.*") for search in searches]
+    matches = F.flatten(F.collect_list("matches")).alias("matches")
+    together = reduce(DataFrame.unionAll, found).groupBy("row")
+    return together.agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), matches).drop("row")
 
 
 def words_hit(matches: str = "matches"):

@@ -9,6 +9,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer, models
 
+from adgrain.llm import decontamination
 from adgrain.llm.decontamination import benchmark_matches, remove_contaminated, words_hit
 from adgrain.llm.html_text import main_text, page_blocks, shared_lines
 from adgrain.llm.language import fit_languages, identify_languages
@@ -60,6 +61,18 @@ def test_words_of_an_item_in_another_order_are_no_match(spark):
     assert row["n_words"] == 30 and not row["matches"]
 
 
+def test_rows_are_judged_alone_in_a_large_benchmark(spark, monkeypatch):
+    items = [" ".join(invented(k, 20)) for k in range(20, 26)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts, ids = [items[0], "clean", items[1], f"{items[2]} x {items[3]}", "clean"], [1, 1, None, None, 2]
+    found = []
+    for size in (decontamination.BLOCK_CHARS, 100):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", size)
+        rows = benchmark_matches(frame(spark, texts, ids), benchmark).collect()
+        found.append(sorted((str(r["doc_id"]), r["n_words"], sorted(map(tuple, r["matches"]))) for r in rows))
+    assert found[0] == found[1] and len(found[0]) == 5
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = odd_texts() + ["a  b \n\n c's d", "<|endoftext|> x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
