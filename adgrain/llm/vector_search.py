@@ -93,16 +93,17 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame
     its rows. Vectors are compared as whole numbers, floor(64 * x) of each
     part. Equal scores rank by vec_id. Rows with a null id, and vectors that
     are null, empty or hold a null or non-finite part, take no part; nor do
-    vectors of another dimension than the first pivot's. Rows that share a
+    vectors of another dimension than the most frequent one. Rows that share a
     vec_id are candidates each, but not for one another.
     """
     whole = F.pandas_udf(_whole, "binary")
     rows = vectors.where("vec_id IS NOT NULL").select("vec_id", whole("embedding").alias("vector"), F.expr(is_query).alias("asks"))
     rows = staged(rows.where("vector IS NOT NULL"), "vectors")
+    sizes = rows.groupBy(F.length("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    rows = rows.where(F.length("vector") == (sizes["size"] if sizes else 8))
     chosen = rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
-    pivots = [np.frombuffer(r["vector"]) for r in chosen]
-    pivots = np.stack([p for p in pivots if len(p) == len(pivots[0])]) if pivots else np.zeros((1, 1))
-    placed = rows.where(F.length("vector") == 8 * pivots.shape[1]).withColumn("p", _placed(pivots)("vector"))
+    pivots = np.stack([np.frombuffer(r["vector"]) for r in chosen]) if chosen else np.zeros((1, 1))
+    placed = rows.withColumn("p", _placed(pivots)("vector"))
     placed = staged(placed.select("vec_id", "vector", "asks", "p.cell", "p.away"), "cells")
     summary = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius"), F.count_if("asks").alias("asking"), F.max(F.when(F.col("asks"), F.col("away"))).alias("reach"))
     cells = pd.DataFrame([r.asDict() for r in summary.collect()], columns=["cell", "n", "radius", "asking", "reach"])

@@ -204,3 +204,11 @@ def test_vector_search_matches_brute_force(spark):
         expected |= {(q, rank, k, -score) for rank, (score, k) in enumerate(best, 1)}
     assert {tuple(r) for r in found.collect()} == expected
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
+
+
+def test_malformed_vectors_do_not_displace_the_regular_ones(spark):
+    sizes = [8] * 13 + [size for size in range(1, 8) for _ in range(12)]
+    values = np.random.default_rng(4)
+    rows = [(k, values.normal(size=size).tolist()) for k, size in enumerate(sizes)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "true", 20).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(a, b) for a in range(13) for b in range(13) if a != b}
