@@ -12,6 +12,8 @@ from adgrain.llm.line_dedup import remove_repeated_lines
 from adgrain.llm.near_duplicates import near_duplicate_groups
 from adgrain.llm.packing import pack
 from adgrain.llm.quality import fit_quality, grade_documents
+from adgrain.llm.resampling import resample
+from adgrain.llm.simhash import fingerprint_groups
 from adgrain.llm.substring_dedup import remove_repeated_substrings
 from adgrain.llm.token_counts import count_tokens
 from adgrain.llm.vector_search import nearest_vectors
@@ -98,3 +100,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors of largest inner product for one vector in twenty."""
     return nearest_vectors(table(spark, root, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def fingerprint_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the group of documents with nearly the same one."""
+    return fingerprint_groups(table(spark, root, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much its word runs resemble the benchmark's, and its rank if it is among the 5% drawn."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
