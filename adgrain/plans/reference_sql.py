@@ -349,3 +349,83 @@ SELECT COALESCE(b.RewrittenPageURLDomain, c.RewrittenPageURLDomain) AS Rewritten
     CAST(b.Impressions AS DOUBLE) / NULLIF(CAST(b.Fills AS DOUBLE), 0) AS pub_win_rate,
     CAST(b.NonZeroBidsValueInUSD AS DOUBLE) / NULLIF(CAST(b.NonZeroBids AS DOUBLE), 0) AS bid_cpm
 FROM b FULL JOIN c ON b.RewrittenPageURLDomain = c.RewrittenPageURLDomain AND b.ReportDay = c.ReportDay"""
+
+
+# Money by day: all fact rows, rows of known domains, and rows repeated per known-domain row and device name.
+MONEY_BEFORE_THE_FACT = """WITH m AS (SELECT DISTINCT domain_name d, id, APP_NAME, SourceTable FROM domain_app_dim),
+dev AS (SELECT DISTINCT id, type_name FROM device_type_dim),
+f AS (
+    SELECT ReportDay, RewrittenPageURLDomain d, IABDeviceType v, 'BidSpendInUSD' measure, SpendInUSD usd FROM bid_daily
+    UNION ALL SELECT ReportDay, RewrittenPageURLDomain, IABDeviceType, 'CPRMarketDemandPartnerSpendInUSD',
+        CPRMarketDemandPartnerSpendInUSD FROM cpr_daily
+    UNION ALL SELECT ReportDay, RewrittenPageURLDomain, IABDeviceType, 'CPRMarketPublisherRevenueInUSD',
+        CPRMarketPublisherRevenueInUSD FROM cpr_daily
+),
+counted AS (
+    SELECT f.*, (SELECT count(*) FROM m WHERE m.d = f.d) n, greatest(1, (SELECT count(*) FROM dev WHERE dev.id = f.v)) k FROM f
+),
+names AS (SELECT UNNEST(['BidSpendInUSD', 'CPRMarketDemandPartnerSpendInUSD', 'CPRMarketPublisherRevenueInUSD']) measure),
+days AS (SELECT DISTINCT ReportDay FROM f WHERE ReportDay IS NOT NULL)
+SELECT days.ReportDay, names.measure, COALESCE(SUM(usd), 0), COALESCE(SUM(usd) FILTER (n > 0), 0), COALESCE(SUM(usd * n * k), 0)
+FROM days CROSS JOIN names LEFT JOIN counted c ON c.ReportDay = days.ReportDay AND c.measure = names.measure GROUP BY ALL"""
+
+# Sums and distinct domains at each level of day, channel and country, without the ratios.
+TOTALS_BY_LEVEL = """WITH f AS (
+    SELECT ReportDay d, IABDistributionChannel c, UserGeoCountry g, RewrittenPageURLDomain n, Clicks k, CPRAllRequests r,
+        NULL i, NULL s FROM cpr_daily
+    UNION ALL SELECT ReportDay, IABDistributionChannel, UserGeoCountry, RewrittenPageURLDomain, NULL, NULL, Impressions, SpendInUSD
+    FROM bid_daily
+)
+SELECT GROUPING(d) = 0, GROUPING(c) = 0, GROUPING(g) = 0, d, c, g, COUNT(DISTINCT n), CAST(SUM(k) AS BIGINT), CAST(SUM(r) AS BIGINT),
+    CAST(SUM(i) AS BIGINT), SUM(s)
+FROM f WHERE d IS NOT NULL AND n IN (SELECT domain_name FROM domain_app_dim) GROUP BY CUBE (d, c, g)"""
+
+# Every pair of an unknown and a known domain is compared.
+LOOKALIKES = """WITH known AS (SELECT DISTINCT domain_name k FROM domain_app_dim WHERE k IS NOT NULL),
+seen AS (
+    SELECT RewrittenPageURLDomain u, 1 b, 0 c, SpendInUSD s, 0 p FROM bid_daily
+    UNION ALL SELECT RewrittenPageURLDomain, 0, 1, 0, CPRMarketPublisherRevenueInUSD FROM cpr_daily
+),
+unknown AS (
+    SELECT u, CAST(SUM(b) AS BIGINT) b, CAST(SUM(c) AS BIGINT) c, COALESCE(SUM(s), 0) s, COALESCE(SUM(p), 0) p
+    FROM seen WHERE u IS NOT NULL AND u NOT IN (SELECT k FROM known) GROUP BY u
+),
+pairs AS (
+    SELECT *, levenshtein(regexp_replace(regexp_replace(lower(u), '^[\\s\\x{a0}]+|[\\s\\x{a0}]+$', '', 'g'), '^www\\.', ''),
+        regexp_replace(regexp_replace(lower(k), '^[\\s\\x{a0}]+|[\\s\\x{a0}]+$', '', 'g'), '^www\\.', '')) distance FROM unknown, known
+)
+SELECT u, k, distance, b, c, s, p FROM pairs WHERE distance <= 1"""
+
+# The week from 7 April 2025 against the one before.
+REVENUE_DRIVERS = """WITH w AS (
+    SELECT RewrittenPageURLDomain d,
+        COALESCE(SUM(CPRMarketPublisherRevenueInUSD) FILTER (ReportDay < '2025-04-07'), 0) r1,
+        COALESCE(SUM(CPRMarketPublisherRevenueInUSD) FILTER (ReportDay >= '2025-04-07'), 0) r2,
+        COALESCE(SUM(CPRMarketImpressions) FILTER (ReportDay < '2025-04-07'), 0) i1,
+        COALESCE(SUM(CPRMarketImpressions) FILTER (ReportDay >= '2025-04-07'), 0) i2
+    FROM cpr_daily WHERE ReportDay BETWEEN '2025-03-31' AND '2025-04-13' GROUP BY d
+),
+t AS (SELECT *, SUM(i2) OVER () / SUM(i1) OVER () market, i1 > 0 AND i2 > 0 AND SUM(i1) OVER () > 0 stays FROM w)
+SELECT d, r1, r2, ROUND(IF(stays, r1 * (market - 1), 0) + 1e-9, 6), ROUND(IF(stays, r1 * (i2 / i1 - market), 0) + 1e-9, 6),
+    ROUND(IF(stays, r2 - r1 * i2 / i1, 0) + 1e-9, 6), ROUND(CAST(IF(stays, 0, r2 - r1) AS DOUBLE) + 1e-9, 6) FROM t"""
+
+# Scores of all 13 possible days, from the pairs of days before and after each.
+TRAFFIC_BREAKS = """WITH days AS (SELECT CAST(UNNEST(range(DATE '2025-03-31', DATE '2025-04-14', INTERVAL 1 DAY)) AS DATE) AS day),
+d AS (
+    SELECT DISTINCT RewrittenPageURLDomain n FROM cpr_daily
+    WHERE n IS NOT NULL AND ReportDay BETWEEN '2025-03-31' AND '2025-04-13'
+),
+sums AS (SELECT RewrittenPageURLDomain n, ReportDay day, SUM(CPRAllRequests) x FROM cpr_daily GROUP BY ALL),
+t AS (SELECT d.n, days.day, CAST(COALESCE(x, 0) AS DOUBLE) x FROM d CROSS JOIN days LEFT JOIN sums s ON s.n = d.n AND s.day = days.day),
+scores AS (
+    SELECT a.n, b.day, CAST(SUM(SIGN(z.x - a.x)) AS INT) score FROM t a JOIN t z ON a.n = z.n AND a.day < z.day
+    JOIN days b ON a.day < b.day AND z.day >= b.day GROUP BY ALL
+),
+best AS (SELECT n, day, score FROM scores QUALIFY ROW_NUMBER() OVER (PARTITION BY n ORDER BY ABS(score) DESC, day) = 1)
+SELECT best.n, best.day, score, AVG(x) FILTER (t.day < best.day), AVG(x) FILTER (t.day >= best.day), ABS(score) >= 43
+FROM best JOIN t ON t.n = best.n GROUP BY best.n, best.day, score"""
+
+# One row per key and one id per domain; stamps and ids alone, since equally late rows may differ in the rest.
+REPAIRED_KEYS = """SELECT DOMAIN_NAME, METACATEGORY_ID, MAX(last_modified_at),
+    (SELECT MIN(uid) FROM domain_category_dim o WHERE o.DOMAIN_NAME = d.DOMAIN_NAME)
+FROM domain_category_dim d WHERE DOMAIN_NAME IS NOT NULL AND METACATEGORY_ID IS NOT NULL GROUP BY ALL"""

@@ -7,13 +7,16 @@ These reports count every fact row once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adgrain import columns as C
-from adgrain.operators.lookups import distinct_domain_meta, known_domain_join
+from adgrain.operators.lookups import device_lookup, distinct_domain_meta, known_domain_join
 from adgrain.operators.metrics import ratio_metrics
-from adgrain.operators.rollups import sum_by
+from adgrain.operators.rollups import bid_rollup, cpr_rollup, sum_by
+from adgrain.plans.performance import performance_base
 from adgrain.schemas import PERFORMANCE_SCHEMA
 from adgrain.sources.tables import Tables
 
@@ -77,6 +80,75 @@ def domain_daily_totals(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
+MONEY = {
+    "BidSpendInUSD": ("bid_daily", "SpendInUSD"),
+    "CPRMarketDemandPartnerSpendInUSD": ("cpr_daily", "CPRMarketDemandPartnerSpendInUSD"),
+    "CPRMarketPublisherRevenueInUSD": ("cpr_daily", "CPRMarketPublisherRevenueInUSD"),
+}
+
+
+def performance_money_reconciliation(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each day's spend and revenue from the source facts to the performance fact.
+
+    Per report day and measure: the sum over all fact rows, over those of
+    known domains, over the rollup's groups (where a domain counts once per
+    known-domain row) and over the performance fact's rows (where a bid
+    group's spend repeats on each of its CPR slices and apps).
+    """
+    tables = Tables(spark, tables_root)
+    meta, devices = distinct_domain_meta(tables.domain_app_dim), device_lookup(tables.device_type_dim)
+
+    def stage(rows: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
+        return rows.groupBy(C.DAY).agg(*[F.sum(c).alias(f"{name} {m}") for m, c in columns.items()])
+
+    stages = []
+    for table, rolled_up in (("bid_daily", bid_rollup), ("cpr_daily", cpr_rollup)):
+        columns = {m: c for m, (t, c) in MONEY.items() if t == table}
+        fact = getattr(tables, table).where(F.col(C.DAY).isNotNull())
+        by_domain = sum_by(fact, [C.DAY, C.FACT_DOMAIN], [(c, c) for c in columns.values()])
+        stages.append(stage(by_domain, "source", columns))
+        stages.append(stage(known_domain_join(by_domain, meta, how="semi"), "known", columns))
+        stages.append(stage(rolled_up(fact, meta, devices), "rollup", {m: m for m in columns}))
+    stages.append(stage(performance_base(tables, active=True), "fact", {m: m for m in MONEY}))
+    days = reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), stages).groupBy(C.DAY)
+    names = ["source", "known", "rollup", "fact"]
+    sums = days.agg(*[F.sum(f"{n} {m}").cast("decimal(38,2)").alias(f"{n} {m}") for n in names for m in MONEY])
+    amounts = [F.struct(F.lit(m).alias("measure"), *[F.coalesce(f"{n} {m}", F.lit(0).cast("decimal(38,2)")).alias(f"{n}_usd") for n in names]) for m in MONEY]
+    return sums.select(C.DAY, F.inline(F.array(*amounts)))
+
+
+LEVEL_KEYS = {"by_day": C.DAY, "by_channel": "IABDistributionChannel", "by_country": "UserGeoCountry"}
+
+
+def performance_totals_by_level(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Totals of known domains at every level of day, channel and country, from one pass over each fact.
+
+    A level's columns are flagged, and columns it lacks are NULL. ``domains``
+    and the ratios are taken over each row's own input, since neither can be
+    added up from finer rows.
+    """
+    tables = Tables(spark, tables_root)
+    meta, keys = distinct_domain_meta(tables.domain_app_dim), list(LEVEL_KEYS.values())
+
+    def known(fact: DataFrame, measures) -> DataFrame:
+        sums = sum_by(fact.where(F.col(C.DAY).isNotNull()), [*keys, C.FACT_DOMAIN], measures)
+        return known_domain_join(sums, meta, how="semi")
+
+    both = known(tables.bid_daily, C.BID_MEASURES).unionByName(known(tables.cpr_daily, C.CPR_MEASURES), allowMissingColumns=True)
+    # One row per domain and finest level, so that the eight levels multiply few rows.
+    sums = [*C.CPR_SUMS, *C.BID_SUMS]
+    finest = sum_by(both, [*keys, C.FACT_DOMAIN], [(c, c) for c in sums])
+    kinds = {f.name: "bigint" if f.dataType.typeName() == "long" else "decimal(28,2)" for f in both.schema.fields}
+    levels = finest.cube(*keys).agg(
+        *[(F.grouping(key) == 0).alias(flag) for flag, key in LEVEL_KEYS.items()],
+        F.countDistinct(C.FACT_DOMAIN).alias("domains"),
+        *[F.sum(c).cast(kinds[c]).alias(c) for c in sums],
+    )
+    rated = ratio_metrics(levels).withColumnRenamed("Clicks", "CPRClicks")
+    written = [c for c in C.CPR_SUMS if c not in ("Clicks", "CPRExchangeFills")]
+    return rated.select(*LEVEL_KEYS, *keys, "domains", "CPRClicks", *written, *C.BID_SUMS, *C.RATIO_COLUMNS)
+
+
 def fact_load_audit(spark: SparkSession, fact_path: str) -> DataFrame:
     """Per report day of a written fact folder: rows, distinct row keys, keys
     stored more than once, the most copies of one key and the distinct load

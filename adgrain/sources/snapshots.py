@@ -39,16 +39,21 @@ class SnapshotStore:
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def current(self):
-        """The newest committed manifest entry, or None before the first write."""
+    def _manifest(self) -> DataFrame:
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except Exception as exc:
             if path_is_missing(exc):
-                return None
+                return self.spark.createDataFrame([], MANIFEST_SCHEMA)
             raise
-        rows = manifest.orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
+
+    def current(self):
+        """The newest committed manifest entry, or None before the first write."""
+        return self._manifest().orderBy(F.desc("version")).first()
+
+    def paths(self) -> list[str]:
+        """The folders of all committed snapshots, oldest first."""
+        return [r.path for r in self._manifest().orderBy("version").collect()]
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The current snapshot; ``default`` (or an empty table with the schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +46,18 @@ class Tables:
         schema = schema or schemas.input_schema(name)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def found_schema(self, name: str) -> StructType | None:
-        """Schema stored in the table's files, or None if the table is missing."""
+    def found_schemas(self, name: str) -> list[StructType]:
+        """The different schemas that the table's files have; none if the table is missing."""
+        path = self.path(name)
         try:
-            return self.spark.read.parquet(self.path(name)).schema
+            files = self.spark.read.schema(schemas.input_schema(name)).parquet(path).inputFiles()
+            if len(files) < 2:
+                return [self.spark.read.parquet(path).schema]
         except Exception as exc:
             if path_is_missing(exc):
-                return None
+                return []
             raise
+        return [self.spark.read.option("basePath", path).parquet(file).schema for file in files_by_footer(self.spark, files)]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.INPUT_DDL:
@@ -59,19 +65,35 @@ class Tables:
         raise AttributeError(name)
 
 
+def files_by_footer(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for each different schema in the footers of Parquet ``files``."""
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    parquet, new_path = jvm.org.apache.parquet.hadoop, jvm.org.apache.hadoop.fs.Path
+
+    def columns(file: str) -> str:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(new_path(file), conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(dict(zip(pool.map(columns, files), files, strict=True)).values())
+
+
 def validate_input_schemas(tables: Tables, names: list[str] | None = None) -> DataFrame:
     """One row per (table, expected column) with the type found in the files.
 
     ``found_type`` is matched by column name ignoring case and is NULL when the
-    column or the table is missing; ``ok`` is true when it equals the expected
-    type. Only the file footers are read.
+    column is missing in some file, or the table is; ``ok`` is true when it
+    equals the expected type in every file. Only the file footers are read.
     """
     rows = []
     for table in names or schemas.INPUT_TABLES:
-        found = tables.found_schema(table)
-        by_name = {} if found is None else {f.name.lower(): f.dataType.simpleString() for f in found.fields}
+        found = [{f.name.lower(): f.dataType.simpleString() for f in schema.fields} for schema in tables.found_schemas(table)]
         for column, expected in schemas.columns_of(schemas.INPUT_DDL[table]):
-            found_type = by_name.get(column.lower())
+            types = [by_name.get(column.lower()) for by_name in found] or [None]
+            found_type = next((kind for kind in types if kind != expected), expected)
             rows.append((table, column, expected, found_type, found_type == expected))
     schema = "table_name string, column_name string, expected_type string, found_type string, ok boolean"
     return tables.spark.createDataFrame(rows, schema)

@@ -36,7 +36,11 @@ from adgrain.sources.facts import replace_report_days
 from adgrain.sources.tables import Tables, path_is_missing, require_columns, require_valid_inputs
 
 LOOKUPS = ["domain_app_dim", "device_type_dim"]
-RECORD_SCHEMA = StructType([StructField("path", StringType()), StructField("batches", ArrayType(LongType()))])
+RECORD_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("batches", ArrayType(LongType())),
+    StructField("stream", StringType()),
+])
 
 
 @dataclass(frozen=True)
@@ -65,11 +69,11 @@ def _as(df: DataFrame, schema: StructType) -> DataFrame:
 # --- completed batches ------------------------------------------------------------------
 
 
-def _write_sums(rows: DataFrame, log_path: str, spec: FactRollup, batches: list[int]) -> str:
-    """Write the sums of ``rows`` to a new folder and record the batches they stand for."""
+def _write_sums(rows: DataFrame, log_path: str, spec: FactRollup, batches: list[int], stream_id: str | None = None) -> str:
+    """Write the sums of ``rows`` to a new folder and record the stream's batches they stand for."""
     path = f"{log_path.rstrip('/')}/sums-{uuid.uuid4().hex}"
     _as(sum_by(rows, spec.keys, [(src, src) for src, _ in spec.measures]), spec.partial_schema).write.parquet(path)
-    record = rows.sparkSession.createDataFrame([(path, batches)], RECORD_SCHEMA)
+    record = rows.sparkSession.createDataFrame([(path, batches, stream_id)], RECORD_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{log_path.rstrip('/')}/_completed")
     return path
 
@@ -90,6 +94,17 @@ def _completed(spark: SparkSession, log_path: str) -> list:
     return chosen
 
 
+def require_own_log(spark: SparkSession, log_path: str, stream_id: str) -> None:
+    """Stop if ``log_path`` holds batches of another stream.
+
+    A stream with a new checkpoint counts its batches from 0 again and reads
+    every file anew, so its batches can't be told from those already there.
+    """
+    others = {r.stream for r in _completed(spark, log_path) if r.stream} - {stream_id}
+    if others:
+        raise ValueError(f"{log_path} holds the sums of another stream ({min(others)}); use its checkpoint or a new folder")
+
+
 def _sums(spark: SparkSession, paths: list[str], spec: FactRollup) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], spec.partial_schema)
@@ -119,7 +134,8 @@ def compact_rollup(spark: SparkSession, log_path: str, spec: FactRollup) -> int:
     records = _completed(spark, log_path)
     batches = sorted(b for r in records for b in r.batches)
     if len(records) > 1:
-        _write_sums(_sums(spark, [r.path for r in records], spec), log_path, spec, batches)
+        stream_id = max((r.stream for r in records if r.stream), default=None)
+        _write_sums(_sums(spark, [r.path for r in records], spec), log_path, spec, batches, stream_id)
     return len(batches)
 
 
@@ -149,8 +165,13 @@ def fact_stream(spark: SparkSession, source_dir: str, table: str, file_pattern:
     return reader.parquet(source_dir)
 
 
-def _start(stream: DataFrame, checkpoint_path: str, on_batch, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(on_batch)
+def start_batches(stream: DataFrame, checkpoint_path: str, on_batch, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a stream that calls ``on_batch(rows, batch_id, stream_id)``; the stream's id lives as long as its checkpoint."""
+
+    def call(batch: DataFrame, batch_id: int) -> None:
+        on_batch(batch, batch_id, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(call)
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "1 minute"}
     return writer.trigger(**trigger).start()
 
@@ -161,10 +182,11 @@ def start_rollup(spark: SparkSession, source_dir: str, spec: FactRollup, log_pat
     """Start recording the sums of one fact; returns the running query."""
     stream = fact_stream(spark, source_dir, spec.table, file_pattern)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_sums(batch, log_path, spec, [batch_id])
+    def on_batch(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        require_own_log(batch.sparkSession, log_path, stream_id)
+        _write_sums(batch, log_path, spec, [batch_id], stream_id)
 
-    return _start(stream, checkpoint_path, on_batch, available_now, processing_time)
+    return start_batches(stream, checkpoint_path, on_batch, available_now, processing_time)
 
 
 def start_performance(spark: SparkSession, bid_source: str, cpr_source: str, lookups_root: str, state_root: str,
@@ -182,12 +204,13 @@ def start_performance(spark: SparkSession, bid_source: str, cpr_source: str, loo
     cpr = fact_stream(spark, cpr_source, CPR.table, cpr_pattern).withColumn("fact", F.lit(CPR.table))
     both = bid.unionByName(cpr, allowMissingColumns=True)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int, stream_id: str) -> None:
         session = batch.sparkSession
         tables, days = Tables(session, lookups_root), set()
         for spec in (BID, CPR):
             log_path = f"{state_root.rstrip('/')}/{spec.table}"
-            path = _write_sums(batch.where(F.col("fact") == spec.table), log_path, spec, [batch_id])
+            require_own_log(session, log_path, stream_id)
+            path = _write_sums(batch.where(F.col("fact") == spec.table), log_path, spec, [batch_id], stream_id)
             days |= {r[0] for r in _sums(session, [path], spec).select(C.DAY).distinct().collect() if r[0]}
         if not days:
             return
@@ -197,4 +220,4 @@ def start_performance(spark: SparkSession, bid_source: str, cpr_source: str, loo
         rows = performance_rows(tables, None, None, run_ts, options)
         replace_report_days(_as(rows, PERFORMANCE_SCHEMA), fact_path, sorted(days))
 
-    return _start(both, checkpoint_path, on_batch, available_now, processing_time)
+    return start_batches(both, checkpoint_path, on_batch, available_now, processing_time)

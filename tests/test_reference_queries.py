@@ -10,9 +10,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from adgrain import columns as C
-from adgrain.plans import audits, dimension, performance, reports
+from adgrain.plans import audits, dimension, known_domains, performance, reports, trends
 from adgrain.plans import reference_sql as R
 from adgrain.sources.tables import Tables
 
@@ -23,6 +24,11 @@ from .frames import md5_row_uid, md5_uid
 RUN_TS = dt.datetime(2025, 4, 14, 6, 0, tzinfo=dt.timezone.utc)
 TS = "2025-04-14 06:00:00"
 
+def _rounded_drivers(spark, root):
+    drivers = trends.revenue_change_drivers(spark, root, dt.date(2025, 4, 7))
+    return drivers.select(*drivers.columns[:3], *[F.round(F.col(c) + 1e-9, 6).alias(c) for c in drivers.columns[3:]])
+
+
 CASES = {
     "distinct_domain_meta": (performance.known_domain_meta, R.DISTINCT_DOMAIN_META, {}),
     "unknown_fact_domains": (audits.unknown_fact_domains, R.UNKNOWN_FACT_DOMAINS, {}),
@@ -49,6 +55,25 @@ CASES = {
         reports.CATEGORY_SUMS_DAILY,
         {},
     ),
+    "money_before_the_fact": (
+        lambda s, d: reports.performance_money_reconciliation(s, d).drop("fact_usd"),
+        R.MONEY_BEFORE_THE_FACT,
+        {},
+    ),
+    "totals_by_level": (
+        lambda s, d: reports.performance_totals_by_level(s, d).select(
+            *reports.LEVEL_KEYS, *reports.LEVEL_KEYS.values(), "domains", "CPRClicks", "CPRAllRequests", "Impressions", "BidSpendInUSD"
+        ),
+        R.TOTALS_BY_LEVEL,
+        {},
+    ),
+    "lookalike_domains": (known_domains.lookalike_domains, R.LOOKALIKES, {}),
+    "revenue_change_drivers": (_rounded_drivers, R.REVENUE_DRIVERS, {}),
+    "domain_traffic_breaks": (
+        lambda s, d: trends.domain_traffic_breaks(s, d, dt.date(2025, 3, 31), dt.date(2025, 4, 13), 43),
+        R.TRAFFIC_BREAKS,
+        {},
+    ),
     "staged_rows_md5_ids": (
         lambda s, d: dimension.stage(Tables(s, d), Tables(s, d).domain_category_dim, RUN_TS, new_uid=md5_uid),
         R.STAGED_ROWS_MD5_IDS,

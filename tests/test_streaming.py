@@ -11,6 +11,7 @@ from adgrain import columns as C
 from adgrain.plans import performance as P
 from adgrain.schemas import PERFORMANCE_SCHEMA
 from adgrain.sources.tables import Tables
+from adgrain.streaming import deliveries as D
 from adgrain.streaming import rollups as S
 
 from .conftest import tables_dir
@@ -110,3 +111,28 @@ def test_a_stream_of_wrong_columns_does_not_start(spark, scratch):
     Tables(spark, tables_dir("sf0.001")).bid_daily.withColumnRenamed("Fills", "Filled").write.parquet(f"{scratch}/source")
     with pytest.raises(ValueError, match="bid_daily.Fills"):
         S.start_rollup(spark, f"{scratch}/source", S.BID, f"{scratch}/log", f"{scratch}/ckpt")
+
+
+def test_a_new_checkpoint_over_an_old_log_stops(spark, scratch):
+    source, log = f"{scratch}/source", f"{scratch}/log"
+    Tables(spark, tables_dir("sf0.001")).bid_daily.limit(100).write.parquet(source)
+    run_to_end(S.start_rollup(spark, source, S.BID, log, f"{scratch}/one"))
+    before = Counter(S.delivered_sums(spark, log, S.BID).collect())
+    with pytest.raises(Exception, match="sums of another stream"):
+        S.start_rollup(spark, source, S.BID, log, f"{scratch}/two").awaitTermination()
+    assert Counter(S.delivered_sums(spark, log, S.BID).collect()) == before
+
+
+def test_only_first_deliveries_are_copied(spark, scratch):
+    """Repeats within a file, across files and after restarts, also with a new checkpoint."""
+    bid = Tables(spark, tables_dir("sf0.001")).bid_daily
+    source, copy = f"{scratch}/source", f"{scratch}/copy"
+    want = set()
+    for part in (*arrivals(bid), bid):
+        part.write.mode("append").parquet(source)
+        want |= set(part.collect())
+        run_to_end(D.start_first_deliveries(spark, source, "bid_daily", copy, f"{scratch}/ckpt", max_files_per_trigger=3))
+        assert Counter(D.first_deliveries(spark, "bid_daily", copy).collect()) == Counter(want)
+    assert len(want) < bid.count()
+    run_to_end(D.start_first_deliveries(spark, source, "bid_daily", copy, f"{scratch}/new"))
+    assert Counter(D.first_deliveries(spark, "bid_daily", copy).collect()) == Counter(want)
