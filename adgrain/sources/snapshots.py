@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adgrain.schemas import struct_of
+from adgrain.sources.shared import remove_folder
 from adgrain.sources.tables import path_is_missing, require_columns
 
 MANIFEST_SCHEMA = struct_of("version bigint, path string, run_ts timestamp, committed_at timestamp, label string")
@@ -74,8 +75,7 @@ class SnapshotStore:
 
     def drop_staged(self, path: str) -> None:
         """Remove a folder that ``stage`` wrote in this run."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        remove_folder(self.spark, path)
 
     def write(self, df: DataFrame, run_ts: dt.datetime, label: str | None = None) -> str:
         """Write ``df`` as the next snapshot and commit it, with an optional
