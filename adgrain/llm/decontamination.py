@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adgrain.llm.words import window_hashes
 from adgrain.sources.shared import staged
 
 #: Bytes that are no part of a word: ASCII without digits and letters.
@@ -56,8 +57,26 @@ class Items:
             self.item_ids.append(item_id)
             begin += len(words) + 1
         self.words = np.array([w for item in items for w in item] + [0] * window, np.int32)
-        self.starts, self.depths, self.owners = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, depths, owners))
-        self.window, self.shortest = window, int(self.depths.min()) if len(self.starts) else 0
+        self.window = window
+        starts, depths, owners = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, depths, owners))
+        self.shortest = int(depths.min()) if len(starts) else 0
+        self._keep_distinct(starts, depths, owners)
+
+    def _keep_distinct(self, starts: np.ndarray, depths: np.ndarray, owners: np.ndarray) -> None:
+        """Windows of the same words are looked up once; ``owners`` lists the items of each, window after window."""
+        hashes = np.zeros(len(starts), np.uint64)
+        for depth in np.unique(depths):
+            found = window_hashes(self.words.astype(np.uint64), int(depth))
+            hashes[depths == depth] = found[starts[depths == depth]]
+        order = np.lexsort((owners, hashes, depths))
+        starts, depths, owners, hashes = starts[order], depths[order], owners[order], hashes[order]
+        same = (np.diff(hashes) == 0) & (np.diff(depths) == 0)
+        for k in range(self.window):
+            same &= (self.words[starts[1:] + k] == self.words[starts[:-1] + k]) | (k >= depths[1:])
+        new = np.r_[True, ~same][: len(starts)]
+        listed = new | np.r_[True, np.diff(owners) != 0][: len(starts)]
+        self.starts, self.depths, self.owners = starts[new], depths[new], owners[listed]
+        self.first_owner = np.r_[np.searchsorted(np.flatnonzero(listed), np.flatnonzero(new)), len(self.owners)]
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -88,7 +107,7 @@ def _bound(words: np.ndarray, order: np.ndarray, items: Items, after: bool) -> n
 
 
 def shard_matches(texts: list[np.ndarray], items: Items) -> list[list[tuple[int, int, int]]]:
-    """Per text (as word numbers, 0 for words of no item), its longest matches: (item, first word, words)."""
+    """Per text (as word numbers, 0 for words of no item), its longest matches with each item: (item, first word, words)."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     stream = np.concatenate([np.r_[t, 0] for t in texts]) if texts else np.zeros(0, np.int64)
     # A match holds words of the items alone, so shorter stretches of them can't hold one.
@@ -104,23 +123,32 @@ def shard_matches(texts: list[np.ndarray], items: Items) -> list[list[tuple[int,
     hits = last - first
     if not hits.any():
         return found
-    suffix = np.repeat(np.arange(len(hits)), hits)
+    window = np.repeat(np.arange(len(hits)), hits)
     at = place[order[np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(first, hits)]]
-    # Windows that follow one another in both texts are one longer match.
-    shift = at - items.starts[suffix]
-    order = np.lexsort((at, shift, items.owners[suffix]))
-    at, shift, suffix = at[order], shift[order], suffix[order]
-    new = np.r_[True, (np.diff(at) != 1) | (np.diff(shift) != 0) | (np.diff(items.owners[suffix]) != 0)]
-    begin = np.flatnonzero(new)
-    end = np.r_[begin[1:], len(at)] - 1
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    text = np.searchsorted(offsets, at[begin], "right") - 1
-    lengths = at[end] - at[begin] + items.depths[suffix[end]]
-    for t, item, start, length in zip(text.tolist(), items.owners[suffix[begin]].tolist(), at[begin].tolist(), lengths.tolist(), strict=True):
-        found[t].append((item, start - int(offsets[t]), length))
+    text = np.searchsorted(offsets, at, "right") - 1
+    # First per window, so that a window repeated over and over is one stretch before its items are listed.
+    window, text, begin, end = stretches(window, text, at, at + items.depths[window])
+    count = items.first_owner[window + 1] - items.first_owner[window]
+    item = items.owners[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - items.first_owner[window], count)]
+    item, text, begin, end = stretches(item, *(np.repeat(x, count) for x in (text, begin, end)))
+    for t, i, start, stop in zip(text.tolist(), item.tolist(), begin.tolist(), end.tolist(), strict=True):
+        found[t].append((i, start - int(offsets[t]), stop - start))
     return found
 
 
+def stretches(one: np.ndarray, two: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Joins overlapping and adjoining intervals that agree in ``one`` and ``two``."""
+    order = np.lexsort((begin, two, one))
+    one, two, begin, end = one[order], two[order], begin[order], end[order]
+    group = np.cumsum(np.r_[False, (np.diff(one) != 0) | (np.diff(two) != 0)][: len(one)])
+    apart = group * (int(end.max(initial=0)) + 2)
+    reached = np.maximum.accumulate(end + apart)
+    first = np.flatnonzero(np.r_[True, (begin + apart)[1:] > reached[:-1]][: len(one)])
+    last = np.r_[first[1:], len(one)][: len(first)] - 1
+    return one[first], two[first], begin[first], (reached - apart)[last]
+
+
 def _shards(texts: pd.Series) -> Iterator[list[str | None]]:
     shard, size = [], 0
     for text in texts:
@@ -162,9 +190,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """(doc_id, n_words, matches): the longest verbatim matches of benchmark items in each document.
 
-    A match is a run of at least ``window`` words (or a whole item, if it is
-    shorter) that stands in the document and in the item, with ASCII letters
-    lower-cased and other ASCII characters but digits taken as gaps. ``start``
+    A match is the longest stretch of a document that runs of ``window`` words
+    of the item (or the whole item, if it is shorter) cover without a gap,
+    with ASCII letters lower-cased and other ASCII characters but digits taken
+    as gaps between words. ``start``
     counts words from 0. Null and empty texts have no words, and items without
     words match nothing. Other columns are not read. Benchmarks of more than
     ``BLOCK_CHARS`` characters are searched in blocks, each over all

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adgrain.llm.words import REMEMBERED
@@ -19,10 +19,12 @@ from adgrain.sources.shared import staged
 LONGEST_GRAM = 5
 #: Labelled documents the frequencies are taken from: of each language those with the smallest hashes of their ids.
 FIT_DOCUMENTS = 10_000
-#: Words and n-grams of each length in the model, the most frequent ones.
+#: Words and n-grams of each length in the model. Each language in turn gives its most frequent one.
 FIT_TERMS = 50_000
 UNKNOWN = "und"
-_WORDS = re.compile(r"[^\W\d_]+")
+#: Characters such as fractions and Roman numerals, which count as parts of words elsewhere but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isnumeric() and not c.isalpha())
+_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -90,8 +92,9 @@ def fit_languages(documents: DataFrame, limit: int = FIT_DOCUMENTS, terms: int =
     chosen = F.broadcast(_sampled_ids(labelled, limit))
     counted = staged(_term_counts(labelled.join(chosen, "doc_id")), "terms")
     by_lang = F.collect_list(F.struct("lang", "n")).alias("by_lang")
-    by_term = counted.groupBy("size", "term").agg(F.sum("n").alias("total"), by_lang)
-    tops = [by_term.where(F.col("size") == k).orderBy(F.desc("total"), "term").limit(terms) for k in range(LONGEST_GRAM + 1)]
+    rank = F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "term"))
+    by_term = counted.withColumn("rank", rank).groupBy("size", "term").agg(F.min("rank").alias("rank"), by_lang)
+    tops = [by_term.where(F.col("size") == k).orderBy("rank", "term").limit(terms) for k in range(LONGEST_GRAM + 1)]
     top = reduce(DataFrame.unionAll, tops).select("size", "term", F.inline("by_lang")).toArrow().to_pandas()
     languages = sorted(top["lang"].unique())
     tables = []

@@ -24,6 +24,8 @@ from adgrain.sources.shared import staged
 GRAM = 2
 #: Words from which on a single line is a passage and deleted by itself.
 LONG_LINE = 50
+#: Columns that tell a text.
+KEY = ["doc_id", "text_id"]
 
 
 def line_hashes(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -91,22 +93,26 @@ def _extend(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterat
 
 
 def repeated_runs(documents: DataFrame, guaranteed: int = 2) -> DataFrame:
-    """(doc_id, runs): runs of non-blank lines, counted from 0, that stand earlier in the corpus."""
+    """(doc_id, text_id, runs): runs of non-blank lines, counted from 0, that stand earlier in the corpus.
+
+    ``text_id`` is a hash that tells different texts of one doc_id apart.
+    """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    hashed = texts.select("doc_id", _hashed(guaranteed)("text").alias("h")).select("doc_id", "h.*")
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("text_id"), _hashed(guaranteed)("text").alias("h")).select(*KEY, "h.*")
     hashed = staged(hashed, "lines")
-    prints = hashed.select("doc_id", F.inline("prints"))
-    first = prints.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    prints = hashed.select(*KEY, F.inline("prints"))
+    first = prints.groupBy("key").agg(F.min(F.struct(*KEY, "line")).alias("first"), F.count("*").alias("n"))
     first = staged(first.where("n > 1").select("key", "first"), "first-lines")
-    matches = prints.join(first, "key").where("first < struct(doc_id, line)")
+    matches = prints.join(first, "key").where("first < struct(doc_id, text_id, line)")
     match = F.struct("line", F.col("first.line").alias("first_line")).alias("match")
-    matches = matches.select("doc_id", F.col("first.doc_id").alias("first_id"), match)
-    matches = staged(matches.groupBy("doc_id", "first_id").agg(F.collect_list("match").alias("matches")), "matches")
-    earlier = hashed.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"))
-    both = matches.join(hashed.select("doc_id", "lines"), "doc_id").join(earlier, "first_id")
+    matches = matches.select(*KEY, F.col("first.doc_id").alias("first_id"), F.col("first.text_id").alias("first_text"), match)
+    matches = staged(matches.groupBy(*KEY, "first_id", "first_text").agg(F.collect_list("match").alias("matches")), "matches")
+    lines = hashed.select(*KEY, "lines")
+    earlier = lines.select(F.col("doc_id").alias("first_id"), F.col("text_id").alias("first_text"), F.col("lines").alias("earlier"))
+    both = matches.join(lines, KEY).join(earlier, ["first_id", "first_text"])
     extend = F.pandas_udf(_extend, "array<struct<start:long,stop:long>>")
-    runs = both.select("doc_id", extend("lines", "earlier", "matches").alias("runs"))
-    return runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    runs = both.select(*KEY, extend("lines", "earlier", "matches").alias("runs"))
+    return runs.groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 def _cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -135,11 +141,12 @@ def remove_repeated_lines(documents: DataFrame, guaranteed: int = 2) -> DataFram
     white space at their ends, and blank lines are passed over and kept.
 
     Shorter lines that are repeated without a neighbour stay. Null and empty texts stay as they are,
-    as do rows without a doc_id. Repeated rows lose the same lines. Input
-    columns named like the two new ones are replaced.
+    as do rows without a doc_id. Repeated rows lose the same lines. Different
+    texts under one doc_id are taken one after the other. Input columns named
+    like the two new ones are replaced.
     """
-    marked = documents.select("doc_id", F.struct(*documents.columns).alias("row"))
-    marked = marked.join(repeated_runs(documents, guaranteed), "doc_id", "left")
+    marked = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.struct(*documents.columns).alias("row"))
+    marked = marked.join(repeated_runs(documents, guaranteed), KEY, "left")
     cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed_lines long")
     marked = marked.select("row", cut("row.text", "runs").alias("cut"))
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed_lines")]

@@ -6,6 +6,7 @@ import re
 
 from adgrain.llm.components import connected_components
 from adgrain.llm.line_dedup import remove_repeated_lines
+from adgrain.llm import near_duplicates
 from adgrain.llm.near_duplicates import near_duplicate_groups
 from adgrain.llm.substring_dedup import levels, remove_repeated_substrings
 from tests.llm.texts import frame, invented, odd_texts
@@ -116,3 +117,18 @@ def test_a_repeated_line_of_fifty_words_goes_alone(spark):
     texts = [f"{passage}\na\n{shorter}", f"b\n {passage}\nc", passage, shorter, f"d\n{passage}\ne\n{passage}"]
     rows = {r["doc_id"]: r["text"] for r in remove_repeated_lines(frame(spark, texts)).collect()}
     assert rows == {0: texts[0], 1: "b\nc", 2: "", 3: shorter, 4: "d\ne"}
+
+
+def test_texts_that_share_a_doc_id_are_cut_apart(spark):
+    run = "\n".join(f"line {k}" for k in range(4))
+    texts, ids = [run, f"own\n{run}\nend", "only here\nand here", None], [1, 2, 2, 2]
+    rows = [(r["doc_id"], r["text"]) for r in remove_repeated_lines(frame(spark, texts, ids)).collect()]
+    assert sorted(rows, key=str) == sorted([(1, run), (2, "own\nend"), (2, texts[2]), (2, None)], key=str)
+
+
+def test_similar_texts_are_found_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
+    shared = invented(3, 200)
+    texts = [" ".join([*shared, *invented(100 + k, 8)]) for k in range(40)] + [" ".join(invented(500 + k, 60)) for k in range(20)]
+    rows = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(frame(spark, texts)).collect()}
+    assert rows == {k: 0 if k < 40 else k for k in range(60)}

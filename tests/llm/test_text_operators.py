@@ -212,3 +212,16 @@ def test_malformed_vectors_do_not_displace_the_regular_ones(spark):
     rows = [(k, values.normal(size=size).tolist()) for k, size in enumerate(sizes)]
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "true", 20).collect()
     assert {(r["query_id"], r["vec_id"]) for r in found} == {(a, b) for a in range(13) for b in range(13) if a != b}
+
+
+def test_one_word_over_and_over_is_one_match(spark):
+    items = [(k, "same " * 1000 + f"end{k}") for k in range(3)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    (row,) = benchmark_matches(frame(spark, ["other " + "same " * 1_000_000]), benchmark).collect()
+    assert row["n_words"] == 1_000_001 and sorted(map(tuple, row["matches"])) == [(str(k), 1, 1_000_000) for k in range(3)]
+
+
+def test_numerals_are_no_letters(spark):
+    model = fit_languages(spark.createDataFrame([(1, "das haus", "de")], "doc_id long, text string, lang string"))
+    found = identify_languages(frame(spark, ["½", "12 ² !", "Ⅷ", "½ haus"]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "und", "de"]
