@@ -13,6 +13,9 @@ from adgrain.llm.quality import fit_quality, grade_documents
 from adgrain.llm.queries import KEEP, document_ratings, table
 from adgrain.sources.shared import staged
 
+#: Two texts of one length with a similarity of 0.75 have six sevenths of their shingles in common.
+COPIED = 6 / 7
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the classifier, fitted on the rated ones, takes for junk or harmful."""
@@ -21,10 +24,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops long lines and runs of lines that stand earlier, and documents of which nothing is left then."""
-    cut = remove_repeated_lines(docs).where("n_removed_lines = 0 OR trim(text) != ''")
-    changed = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", changed.cast("long")).select(*docs.columns)
+    """Drops long lines and runs of lines that stand earlier, and documents of which hardly anything is left then.
+
+    A document that loses ``COPIED`` of its text or more is a copy of earlier
+    ones. What is left of it would no longer be known for one by the next stage.
+    """
+    before = docs.withColumn("n_chars", F.length("text").cast("long"))
+    cut, left = remove_repeated_lines(before), F.length(F.regexp_replace("text", r"^\s+|\s+$", ""))
+    cut = cut.where((F.col("n_removed_lines") == 0) | (left > (1 - COPIED) * F.col("n_chars")))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
