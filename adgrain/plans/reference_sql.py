@@ -415,7 +415,7 @@ d AS (
     SELECT DISTINCT RewrittenPageURLDomain n FROM cpr_daily
     WHERE n IS NOT NULL AND ReportDay BETWEEN '2025-03-31' AND '2025-04-13'
 ),
-sums AS (SELECT RewrittenPageURLDomain n, ReportDay day, SUM(CPRAllRequests) x FROM cpr_daily GROUP BY ALL),
+sums AS (SELECT RewrittenPageURLDomain n, ReportDay AS day, SUM(CPRAllRequests) x FROM cpr_daily GROUP BY ALL),
 t AS (SELECT d.n, days.day, CAST(COALESCE(x, 0) AS DOUBLE) x FROM d CROSS JOIN days LEFT JOIN sums s ON s.n = d.n AND s.day = days.day),
 scores AS (
     SELECT a.n, b.day, CAST(SUM(SIGN(z.x - a.x)) AS INT) score FROM t a JOIN t z ON a.n = z.n AND a.day < z.day
