@@ -165,6 +165,19 @@ def test_page_texts(spark):
     ]
 
 
+def test_lines_that_most_near_pages_share_go(spark):
+    # Made-up pages of one site: marked articles with a line on each, one quoted by its neighbour, and a full copy.
+    stories = [f"Story number {k} is told here at some length." for k in range(6)]
+    html = "<article><p>Read more on our site</p><p>{}</p></article>"
+    pages = [(k, f"http://a.org/news/{k}", html.format(story)) for k, story in enumerate(stories)]
+    pages[1] = (1, pages[1][1], html.format(f"{stories[0]}</p><p>{stories[1]}"))
+    pages.append((6, "http://b.org/1", html.format(stories[0])))
+    pages.append((7, "http://b.org/2", html.format(stories[0])))
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    copy = f"Read more on our site\n\n{stories[0]}"
+    assert [r["text"] for r in rows] == [stories[0], f"{stories[0]}\n\n{stories[1]}", *stories[2:], copy, copy]
+
+
 def test_articles_are_not_hidden_by_names_around_them():
     # Made-up pages, each with the one block "story" as its article.
     pages = [
@@ -181,6 +194,12 @@ def test_articles_are_not_hidden_by_names_around_them():
         "<ul><li class='menu-item'>x<li class='menu-item'>x</ul>story",
         "<div><article></div>story</article></div>",
         "<p><span class='ad'>x <span>x</span> x</span>story</p>",
+        "<article><header><h1>story</h1><p>by x</header></article>",
+        *(
+            f"<article>story<div class='{name}'>x</div></article>"
+            for name in ("post-comments", "user-comments", "comment-thread", "ad-slot-1", "ad_300x250", "gdpr-notice")
+        ),
+        "<article class='post'><div class='post-header'>story</div></article>",
     ]
     assert [page_blocks(html)[1] for html in pages] == [["story"]] * len(pages)
 
