@@ -31,6 +31,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 DOUBT = 5
 #: Bytes of shingles compared at a time.
 BLOCK_BYTES = 32_000_000
+#: Documents compared at a time.
+BLOCK_DOCUMENTS = 2_000
+#: Bits of the filter that holds back texts without candidates, 16 MB at any size of the corpus.
+FILTER_BITS = 2**27
 
 _seeds = np.random.default_rng(5).integers(0, 2**63, (2, REGISTERS, 1)).astype(np.uint64)
 FACTORS, OFFSETS = _seeds[0] * np.uint64(2) + np.uint64(1), _seeds[1]
@@ -132,6 +136,28 @@ def _linked(similarity: float):
     return links
 
 
+def _possible_members(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose class_id is not in ``ids``; none of the others is lost.
+
+    A bit is set for the hash of each id, so texts that are compared with
+    nothing don't have to be shuffled. With very many ids the filter lets more
+    texts through, which costs a shuffle but changes no result.
+    """
+    slot = F.pmod(F.xxhash64("class_id"), F.lit(FILTER_BITS))
+    bits = ids.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(class_id), {FILTER_BITS}) % 64 AS int))").alias("bit"))
+    set_ = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    filter_ = np.zeros(FILTER_BITS // 64, np.int64)
+    filter_[set_["word"].to_numpy(np.int64)] = set_["bits"].to_numpy(np.int64)
+    shared = documents.sparkSession.sparkContext.broadcast(filter_)
+
+    @F.pandas_udf("boolean")
+    def possible(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return documents.where(possible(slot))
+
+
 def similar_classes(documents: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """(node, other): links that join all classes connected by pairs of at least ``similarity``.
 
@@ -141,11 +167,11 @@ def similar_classes(documents: DataFrame, classes: DataFrame, similarity: float)
     travel instead of their shingles, which take several times the space.
     """
     clusters = staged(_candidates(classes).join(classes.select("class_id", "n_shingles"), "class_id"), "clusters")
-    blocks = F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).alias("blocks")
+    blocks = F.greatest(F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks")
     dealt = clusters.join(clusters.groupBy("cluster").agg(blocks), "cluster")
     dealt = dealt.select("class_id", "cluster", "blocks", F.pmod(F.xxhash64("class_id"), "blocks").alias("block"))
     texts = documents.select(F.col("doc_id").alias("class_id"), "text").where("text IS NOT NULL")
-    members = texts.join(dealt, "class_id").groupBy("class_id", "cluster", "block", "blocks").agg(F.max("text").alias("text"))
+    members = _possible_members(texts, clusters).join(dealt, "class_id").groupBy("class_id", "cluster", "block", "blocks").agg(F.max("text").alias("text"))
     pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = pairs.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with", "blocks")
     return pairs.groupBy("cluster", "one", "two").applyInPandas(_linked(similarity), "node long, other long")
@@ -157,7 +183,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.75) -> Dat
     Documents are linked if their sets of distinct five-word shingles have a
     Jaccard similarity of at least ``similarity``; ASCII letters are
     lower-cased and words are the stretches between ASCII white space. A text
-    of one to four words is one shingle as a whole. ``component_id`` is the
+    of one to four words is one shingle as a whole. Sketches decide which sets
+    are compared; a pair of similarity exactly 0.75 is missed once in 190,000
+    times, more similar ones less often. ``component_id`` is the
     smallest doc_id that links lead to, and ``kept`` marks that document.
 
     Documents without words are linked with nothing and kept. Rows without a

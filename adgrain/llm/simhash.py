@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adgrain.llm.components import connected_components
+from adgrain.llm.components import WAITING, connected_components, forest
 from adgrain.sources.shared import staged
 
 SHINGLE_WORDS = 3
@@ -42,8 +42,6 @@ SAMPLE = 200_000
 SHARD_SAMPLE = 32
 #: Vantage points tried for a split, and fingerprints they are tried on.
 TRIALS, TRIED = 6, 2_000
-#: Links that a shard holds before it drops those that others imply.
-WAITING = 2_000_000
 
 
 def fingerprint(text: str | None) -> int:
@@ -121,23 +119,6 @@ def linked(points: np.ndarray, half: np.uint64) -> Iterator[tuple[np.ndarray, np
                 yield np.full(len(partners), at[k + row]), partners
 
 
-def _forest(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same nodes, each node hanging on the smallest of its group."""
-    nodes, place = np.unique(np.concatenate([ones, others]), return_inverse=True)
-    one, other = place[: len(ones)], place[len(ones) :]
-    root = np.arange(len(nodes))
-    while True:
-        least = np.minimum(root[one], root[other])
-        new = root.copy()
-        np.minimum.at(new, root[one], least)
-        np.minimum.at(new, root[other], least)
-        new = new[new]
-        if (new == root).all():
-            hung = np.flatnonzero(root != np.arange(len(nodes)))
-            return nodes[hung], nodes[root[hung]]
-        root = new
-
-
 def _link_shard(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
     points, ids = shard["bits"].to_numpy(np.int64).view(np.uint64), shard["class_id"].to_numpy()
     waiting, size = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
@@ -145,8 +126,8 @@ def _link_shard(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         waiting.append(pair)
         size += len(pair[0])
         if size >= WAITING:
-            waiting, size = [_forest(*map(np.concatenate, zip(*waiting, strict=True)))], 0
-    one, other = _forest(*map(np.concatenate, zip(*waiting, strict=True)))
+            waiting, size = [forest(*map(np.concatenate, zip(*waiting, strict=True)))], 0
+    one, other = forest(*map(np.concatenate, zip(*waiting, strict=True)))
     return pd.DataFrame({"node": ids[one], "other": ids[other]})
 
 
