@@ -103,7 +103,7 @@ def leaves(tree: tuple | None, points: np.ndarray, at: np.ndarray, path: int = 1
 
 
 def linked(points: np.ndarray, half: np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of points that are linked, one link less than points for each group found at a time."""
+    """Pairs of arrays with the places of linked points; a pair may be found more than once."""
     todo = [np.arange(len(points))]
     while todo:
         at = todo.pop()
