@@ -3,9 +3,9 @@
 Repeats may come at any time, so nothing may ever be forgotten. Instead of
 keeping every row in streaming state, each micro-batch is compared with the
 keys of the copy itself: 128-bit hashes of whole rows, of which only those of
-the batch's report days are read. A batch is written to a folder named by its
-number and is then recorded; a replayed batch writes a new folder, and only
-recorded ones are read.
+the batch's report days are read. A batch is written to a folder of its own
+and is then recorded; a replayed batch writes a new folder, and only one
+recorded folder of each batch is read.
 """
 
 from __future__ import annotations
