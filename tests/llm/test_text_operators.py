@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import sentencepiece
@@ -15,7 +16,7 @@ from adgrain.llm.html_text import main_text, page_blocks, shared_lines
 from adgrain.llm.language import fit_languages, identify_languages
 from adgrain.llm.packing import pack
 from adgrain.llm.quality import fit_quality, grade_documents
-from adgrain.llm.token_counts import SPACE, Vocabulary, count_tokens
+from adgrain.llm.token_counts import SPACE, Vocabulary, count_tokens, piece_uses
 from adgrain.llm.vector_search import nearest_vectors
 from tests.llm.texts import frame, invented, odd_texts
 
@@ -94,15 +95,32 @@ def test_packing_is_an_exact_round_trip(spark):
 
 def test_token_counts_match_a_unigram_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    vocabulary = Vocabulary.of_file(path)
+    texts = ["the  nation\nthe", None, "", " ", "\U0001f9ff", "the there therefore nation national internationalisation", "a it's x-ray Über the"]
+    documents = frame(spark, [*texts, "the nation " * 3000, "x" * 5000]).repartition(3)
+    uses = piece_uses(documents, path)
+    pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+    told = Counter(k for t in [r["text"] for r in documents.collect()] for w in (t or "").split() for k in pieces.encode(w))
+    assert uses == told
+    vocabulary = Vocabulary.of_file(path, uses)
     unigram = Tokenizer(models.Unigram([("<unk>", -100.0), *vocabulary.scores.items()], 0, False))
-    words = [SPACE + w for w in "the there therefore nation national internationalisation a it's x-ray Über".split()]
+    words = [SPACE + w for t in texts[5:] for w in t.split()]
     assert vocabulary.counts(words) == {w: len(unigram.encode(w).ids) for w in words}
-    rows = {r["doc_id"]: tuple(r)[1:] for r in count_tokens(frame(spark, ["the  nation\nthe", None, "", " ", "\U0001f9ff"])).collect()}
+    rows = {r["doc_id"]: tuple(r)[1:] for r in count_tokens(documents).collect()}
     counts = vocabulary.counts([f"{SPACE}the", f"{SPACE}nation"])
-    assert rows[0] == (3, 2 * counts[f"{SPACE}the"] + counts[f"{SPACE}nation"])
+    assert rows[0] == (3, 2 * counts[f"{SPACE}the"] + counts[f"{SPACE}nation"]) == (3, 3)
     assert [rows[k] for k in (1, 2, 3)] == [(0, 0)] * 3 and rows[4][1] >= 2
-    assert sentencepiece.SentencePieceProcessor(model_file=path).vocab_size() > len(vocabulary.scores)
+    assert rows[7] == (6000, 6000) and rows[8][0] == 1
+    assert len(vocabulary.scores) < pieces.vocab_size()
+    assert count_tokens(documents.limit(0)).count() == 0
+
+
+def test_token_counts_are_near_the_tokenizers_own(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    root = os.environ["TEST_DATA_DIR"]
+    documents = spark.read.parquet(f"{root}/sf0.001/documents.parquet").select("doc_id", "text")
+    pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+    own = sum(len(pieces.encode(w)) for r in documents.collect() for w in (r["text"] or "").split())
+    assert abs(count_tokens(documents).agg({"n_tokens": "sum"}).first()[0] / own - 1) < 0.03
 
 
 def test_languages_by_words_and_unseen_words(spark):
