@@ -19,8 +19,12 @@ from adgrain.llm.words import Remembered
 BUCKETS = 2**21
 #: Rated documents the model is fitted on: those with the smallest hashes of their ids.
 FIT_DOCUMENTS = 20_000
-#: Standard errors by which the grades of a feature's documents must differ from all others for it to get a weight.
-LEAST_LEANING = 5.0
+#: Documents of average grade added to those of each feature before it is judged. Cross-validation chooses among these.
+ADDED = (3, 10, 30)
+#: Rated documents that take part in that choice.
+CHOICE_DOCUMENTS = 3_000
+#: Leaning below which a feature gets no weight.
+LEAST_LEANING = 0.02
 #: Letters that words of one stem share.
 STEM = 4
 _PARTS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -79,21 +83,28 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None] - score[:, None], -50, 50)))
 
 
-def leaning(column: np.ndarray, row: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """By feature, the standard errors between the mean grade of its documents and that of all."""
+def leaning(column: np.ndarray, row: np.ndarray, grades: np.ndarray, added: float) -> np.ndarray:
+    """By feature, how far the mean grade of its documents and ``added`` average ones lies from that of all, squared."""
     count = np.bincount(column, minlength=BUCKETS)
     total = np.bincount(column, (grades - grades.mean())[row], BUCKETS)
-    return np.abs(total) / np.maximum(np.sqrt(count) * grades.std(), 1e-9)
+    return (total / (count + added) / max(grades.std(), 1e-9)) ** 2
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, steps: int = 300, decay: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood for the cumulative logit model, by Adam over all rows at once."""
-    top = int(grades.max(initial=1))
+def fit_ordinal(
+    features: list[np.ndarray], grades: np.ndarray, top: int, added: float, steps: int = 200, decay: float = 1e-4
+) -> OrdinalModel:
+    """Penalised likelihood for the cumulative logit model of grades 0 to ``top``, by Adam over all rows at once.
+
+    Features count by their leaning, so that the penalty holds back rare and
+    indifferent ones.
+    """
     sizes = np.fromiter(map(len, features), np.int64, len(features))
-    column, row = np.concatenate(features), np.repeat(np.arange(len(features)), sizes)
-    used = leaning(column, row, grades) >= LEAST_LEANING
+    column, row = np.concatenate(features), np.repeat(np.arange(len(features), dtype=np.int32), sizes)
+    lean = leaning(column, row, grades, added)
+    used = lean >= LEAST_LEANING
     keep = used[column]
     column, row = column[keep], row[keep]
+    size = lean[column]
     number = np.cumsum(used) - 1
     column = number[column]
     # The first threshold is free and each further one lies above the last by exp(gap).
@@ -103,7 +114,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, steps: int = 300
     split = lambda t: (t[:-top], np.cumsum(np.r_[t[-top], np.exp(t[len(t) - top + 1 :])]))
     for step in range(1, steps + 1):
         weights, thresholds = split(theta)
-        score = np.bincount(row, weights[column], len(features))
+        score = np.bincount(row, weights[column] * size, len(features))
         tails = np.c_[np.ones(len(features)), OrdinalModel(weights, thresholds).tails(score), np.zeros(len(features))]
         slope = tails * (1 - tails)
         at = np.arange(len(features))
@@ -114,21 +125,47 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, steps: int = 300
         by_threshold[at, grades + 1] += slope[at, grades + 1] / chance
         per_threshold = by_threshold[:, 1:-1].mean(axis=0)
         later = np.cumsum(per_threshold[::-1])[::-1]
-        up = np.r_[np.bincount(column, by_score[row], len(weights)) / len(features) - decay * weights, later[0], later[1:] * np.exp(theta[len(theta) - top + 1 :])]
+        by_weight = np.bincount(column, by_score[row] * size, len(weights)) / len(features) - decay * weights
+        up = np.r_[by_weight, later[0], later[1:] * np.exp(theta[len(theta) - top + 1 :])]
         first, second = 0.9 * first + 0.1 * up, 0.99 * second + 0.01 * up * up
         theta = theta + 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     weights, thresholds = split(theta)
     full = np.zeros(BUCKETS, np.float32)
-    full[used] = weights
+    full[used] = weights * lean[used]
     return OrdinalModel(full, thresholds)
 
 
+def surprise(model: OrdinalModel, features: list[np.ndarray], grades: np.ndarray) -> float:
+    """The sum of -log P(grade) over the documents."""
+    tails = model.tails(model.scores(features))
+    tails = np.c_[np.ones(len(features)), tails, np.zeros(len(features))]
+    at = np.arange(len(features))
+    return -np.log(np.maximum(tails[at, grades] - tails[at, grades + 1], 1e-9)).sum()
+
+
+def fit_shrunk(features: list[np.ndarray], grades: np.ndarray, folds: int = 3) -> OrdinalModel:
+    """The model with that shrinkage of rare features under which left-out documents surprise least."""
+    top, some = int(grades.max(initial=1)), min(len(features), CHOICE_DOCUMENTS)
+    fold = np.arange(some) % folds
+
+    def left_out(added: float) -> float:
+        total = 0.0
+        for k in range(min(folds, some) if some > 1 else 0):
+            rest, out = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+            model = fit_ordinal([features[i] for i in rest], grades[rest], top, added, steps=100)
+            total += surprise(model, [features[i] for i in out], grades[out])
+        return total
+
+    return fit_ordinal(features, grades, top, min(ADDED, key=left_out))
+
+
 def fit_quality(documents: DataFrame, ratings: DataFrame, limit: int = FIT_DOCUMENTS) -> OrdinalModel:
     """The model for ``ratings`` (doc_id, grade from 0 up), fitted on at most ``limit`` rated documents.
 
     The documents are those with the smallest hashes of their ids. Ratings
     with a null are left out, and without any rating every document gets
-    the top grade.
+    the top grade. How much rare features are held back is chosen by
+    cross-validation among the same documents.
     """
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").select("doc_id", F.col("grade").cast("int").alias("grade"))
     sample = F.broadcast(rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(limit))
@@ -139,11 +176,12 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, limit: int = FIT_DOCUM
             yield pd.Series([features.of(t).astype("<i4").tobytes() for t in batch])
 
     numbers = F.pandas_udf(featured, "binary")
-    rows = documents.select("doc_id", "text").join(sample, "doc_id").select("grade", numbers("text")).collect()
+    rows = documents.select("doc_id", "text").join(sample, "doc_id")
+    rows = sorted(rows.select(F.xxhash64("doc_id"), "grade", numbers("text")).collect())
     if not rows:
         return OrdinalModel(np.zeros(BUCKETS, np.float32), np.array([-50.0]))
-    grades = np.array([r[0] for r in rows])
-    return fit_ordinal([np.frombuffer(r[1], "<i4") for r in rows], grades)
+    grades = np.array([r[1] for r in rows])
+    return fit_shrunk([np.frombuffer(r[2], "<i4") for r in rows], grades)
 
 
 def grade_documents(documents: DataFrame, model: OrdinalModel) -> DataFrame:

@@ -153,6 +153,22 @@ def test_grades_of_held_out_documents(spark):
     assert unrated.where("top_grade_chance > 0.99").count() == 3
 
 
+def test_few_ratings_find_rare_faults(spark):
+    """Words that spoil a text stand in a handful of rated documents each; harmless rare words don't count against one."""
+    faults = [f"fault{k}" for k in range(12)]
+    texts = [" ".join([*invented(k, 60, 3000), *([faults[k // 6 % 12]] if k % 6 == 0 else [])]) for k in range(900)]
+    documents = frame(spark, texts)
+    ratings = spark.createDataFrame([(k, 1 - (k % 6 == 0)) for k in range(450)], "doc_id long, grade int")
+    rated_again = ratings.repartition(5).orderBy("grade")
+    first, second = (fit_quality(documents, r) for r in (ratings, rated_again))
+    assert np.array_equal(first.weights, second.weights)
+    graded = grade_documents(documents, first).where("doc_id >= 450").collect()
+    assert np.mean([r["top_grade_chance"] < 0.7 for r in graded if r["doc_id"] % 6 == 0]) > 0.9
+    assert np.mean([r["top_grade_chance"] >= 0.7 for r in graded if r["doc_id"] % 6]) > 0.95
+    one = fit_quality(documents, ratings.limit(1))
+    assert grade_documents(documents, one).where("top_grade_chance BETWEEN 0 AND 1").count() == 900
+
+
 def test_page_texts(spark):
     # Made-up pages: two with a marked article, three that share a template, one cut off.
     template = "<div>Welcome to our site</div><p>{}</p><p>All rights reserved</p>"
