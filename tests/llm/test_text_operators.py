@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models
 
-from adgrain.llm import decontamination
+from adgrain.llm import decontamination, vector_search
 from adgrain.llm.decontamination import benchmark_matches, remove_contaminated, words_hit
 from adgrain.llm.html_text import main_text, page_blocks, shared_lines
 from adgrain.llm.language import fit_languages, identify_languages
@@ -244,12 +245,17 @@ def test_shared_lines_are_a_common_subsequence():
     assert shared_lines([], [1]) == [] == shared_lines([1], [])
 
 
-def test_vector_search_matches_brute_force(spark):
-    values = np.random.default_rng(3).normal(size=(300, 8))
+@pytest.mark.parametrize(("size", "block"), [(1, vector_search.BLOCK_VALUES), (1, 200), (3000, 200)])
+def test_vector_search_matches_brute_force(spark, monkeypatch, size, block):
+    """Also for parts beyond 16 bits, and for cells cut into many blocks."""
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", block)
+    values = np.random.default_rng(3).normal(size=(300, 8)) * size
     values[50:120] = values[0]
     rows = [(k, v.tolist()) for k, v in enumerate(values)]
     rows += [(300, None), (301, [float("nan")] * 8), (302, [None] * 8), (None, [1.0] * 8)]
-    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 20 = 0", 20)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    vectors = vectors.selectExpr("*", "'x' AS vector", "7 AS cell", "'y' AS w", "8 AS top")
+    found = nearest_vectors(vectors, "vec_id % 20 = 0", 20)
     whole = np.floor(64 * values.astype(np.float32).astype(np.float64)).astype(int)
     expected = set()
     for q in range(0, 300, 20):
