@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adgrain.llm.words import REMEMBERED
 from adgrain.sources.shared import staged
 
 LONGEST_GRAM = 5
@@ -21,6 +20,8 @@ LONGEST_GRAM = 5
 FIT_DOCUMENTS = 10_000
 #: Words and n-grams of each length in the model. Each language in turn gives its most frequent one.
 FIT_TERMS = 50_000
+#: Letters of the distinct words that a task holds between texts; bounds its memory.
+HELD = 2**22
 UNKNOWN = "und"
 #: Characters such as fractions and Roman numerals, which count as parts of words elsewhere but are no letters.
 _NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isnumeric() and not c.isalpha())
@@ -110,21 +111,23 @@ class WordScores(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model, self.scores = model, np.zeros((2**12, len(model.languages)))
+        self.model, self.scores, self.held = model, np.zeros((2**12, len(model.languages))), 0
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         if row == len(self.scores):
             self.scores = np.r_[self.scores, np.zeros_like(self.scores)]
         self.scores[row] = self.model.word(word)
+        self.held += len(word)
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORDS.findall(text.lower()) if text else []
         if not words or not self.model.languages:
             return UNKNOWN, 0.0
-        if len(self) > REMEMBERED:
+        if self.held > HELD:
             self.clear()
+            self.held = 0
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         total = self.scores[rows].sum(axis=0)
         share = np.exp(total - total.max())

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgrain.llm.words import Remembered
+from adgrain.sources.shared import staged
 
 BUCKETS = 2**21
 #: Rated documents the model is fitted on: those with the smallest hashes of their ids.
 FIT_DOCUMENTS = 20_000
+#: Features of these documents together. Where they have more, those with the largest hashes are left out.
+FIT_FEATURES = 20_000_000
 #: Documents of average grade added to those of each feature before it is judged. Cross-validation chooses among these.
 ADDED = (3, 10, 30)
 #: Rated documents that take part in that choice.
@@ -159,10 +162,13 @@ def fit_shrunk(features: list[np.ndarray], grades: np.ndarray, folds: int = 3) -
     return fit_ordinal(features, grades, top, min(ADDED, key=left_out))
 
 
-def fit_quality(documents: DataFrame, ratings: DataFrame, limit: int = FIT_DOCUMENTS) -> OrdinalModel:
+def fit_quality(
+    documents: DataFrame, ratings: DataFrame, limit: int = FIT_DOCUMENTS, most_features: int = FIT_FEATURES
+) -> OrdinalModel:
     """The model for ``ratings`` (doc_id, grade from 0 up), fitted on at most ``limit`` rated documents.
 
-    The documents are those with the smallest hashes of their ids. Ratings
+    The documents are those with the smallest hashes of their ids, and only as
+    many as have ``most_features`` together, since one machine fits the model. Ratings
     with a null are left out, and without any rating every document gets
     the top grade. How much rare features are held back is chosen by
     cross-validation among the same documents.
@@ -177,7 +183,12 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, limit: int = FIT_DOCUM
 
     numbers = F.pandas_udf(featured, "binary")
     rows = documents.select("doc_id", "text").join(sample, "doc_id")
-    rows = sorted(rows.select(F.xxhash64("doc_id"), "grade", numbers("text")).collect())
+    rows = staged(rows.select(F.xxhash64("doc_id").alias("hash"), "grade", numbers("text").alias("features")), "rated")
+    sizes = sorted(rows.select("hash", F.expr("length(features) div 4")).collect())
+    fitting = np.searchsorted(np.cumsum([n for _, n in sizes]), most_features, "right")
+    if fitting < len(sizes):
+        rows = rows.where(F.col("hash") < sizes[fitting][0])
+    rows = sorted(rows.collect())
     if not rows:
         return OrdinalModel(np.zeros(BUCKETS, np.float32), np.array([-50.0]))
     grades = np.array([r[1] for r in rows])

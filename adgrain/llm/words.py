@@ -8,16 +8,20 @@ import xxhash
 BASE = 0x9E3779B97F4A7C15  # odd, so that no hash loses bits when it is multiplied
 #: Distinct words a task remembers before it starts afresh; bounds its memory.
 REMEMBERED = 400_000
+#: Longer words are not remembered: text without spaces is full of them, and they seldom come again.
+LONGEST_REMEMBERED = 100
 
 
 class Remembered(dict):
-    """A dict that computes missing values with ``compute`` and holds at most ``limit``."""
+    """A dict that computes missing values with ``compute`` and holds at most ``limit``, none of a long key."""
 
     def __init__(self, compute, limit: int = REMEMBERED):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self.compute(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)

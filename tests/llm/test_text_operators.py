@@ -19,6 +19,7 @@ from adgrain.llm.packing import pack
 from adgrain.llm.quality import fit_quality, grade_documents
 from adgrain.llm.token_counts import SPACE, Vocabulary, count_tokens, piece_uses
 from adgrain.llm.vector_search import nearest_vectors
+from adgrain.llm.words import Remembered
 from tests.llm.texts import frame, invented, odd_texts
 
 
@@ -166,6 +167,8 @@ def test_few_ratings_find_rare_faults(spark):
     graded = grade_documents(documents, first).where("doc_id >= 450").collect()
     assert np.mean([r["top_grade_chance"] < 0.7 for r in graded if r["doc_id"] % 6 == 0]) > 0.9
     assert np.mean([r["top_grade_chance"] >= 0.7 for r in graded if r["doc_id"] % 6]) > 0.95
+    few = fit_quality(documents, ratings, most_features=70 * 60)
+    assert 0 < np.count_nonzero(few.weights) < np.count_nonzero(first.weights)
     one = fit_quality(documents, ratings.limit(1))
     assert grade_documents(documents, one).where("top_grade_chance BETWEEN 0 AND 1").count() == 900
 
@@ -284,3 +287,10 @@ def test_numerals_are_no_letters(spark):
     model = fit_languages(spark.createDataFrame([(1, "das haus", "de")], "doc_id long, text string, lang string"))
     found = identify_languages(frame(spark, ["½", "12 ² !", "Ⅷ", "½ haus"]), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in found] == ["und", "und", "und", "de"]
+
+
+def test_long_words_are_not_remembered():
+    asked = []
+    lengths = Remembered(lambda word: asked.append(word) or len(word), limit=2)
+    assert [lengths[w] for w in ("a", "a", "b" * 1000, "b" * 1000, "cc", "ddd")] == [1, 1, 1000, 1000, 2, 3]
+    assert len(asked) == 5 and dict(lengths) == {"ddd": 3}
