@@ -25,7 +25,19 @@ HELD = 2**22
 UNKNOWN = "und"
 #: Characters such as fractions and Roman numerals, which count as parts of words elsewhere but are no letters.
 _NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isnumeric() and not c.isalpha())
-_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def letter_words(text: str) -> list[str]:
+    """The runs of letters in ``text``, in lower case.
+
+    The pattern that knows all numerals is slow, so only words that hold one are cut by it.
+    """
+    words = _WORDS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for word in words for part in ([word] if word.isalpha() else _LETTERS.findall(word))]
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -122,7 +134,7 @@ class WordScores(dict):
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = _WORDS.findall(text.lower()) if text else []
+        words = letter_words(text) if text else []
         if not words or not self.model.languages:
             return UNKNOWN, 0.0
         if self.held > HELD:
