@@ -49,9 +49,14 @@ def test_a_hot_domain_is_joined_by_several_tasks(spark):
         "'video' AS IABMediaSubtype", "'web' AS IABDistributionChannel", "'tv' AS IABDeviceType", "id AS PublisherAccountID",
     )
     domains = spark.createDataFrame([("hot.example", 2)], "domain_name string, _meta_rows int").hint("merge")
-    joined = join_domains(groups, domains)
-    assert joined.count() == 4000
-    spread = joined.groupBy(F.spark_partition_id()).count().collect() if joined.rdd.getNumPartitions() > 1 else []
+    merged_partitions = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged_partitions)
+    spark.conf.set(merged_partitions, "false")
+    try:
+        spread = join_domains(groups, domains).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(merged_partitions, before)
+    assert sum(r["count"] for r in spread) == 4000
+    assert len(spread) > 2 and max(r["count"] for r in spread) < 3000
     slots = groups.select(F.pmod(F.xxhash64(*C.BID_KEYS[1:]), F.lit(8)).alias("slot")).groupBy("slot").count().collect()
     assert len(slots) == 8 and max(r["count"] for r in slots) < 700
-    assert max((r["count"] for r in spread), default=0) < 4000
