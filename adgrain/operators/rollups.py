@@ -34,13 +34,15 @@ def join_domains(groups: DataFrame, domains: DataFrame) -> DataFrame:
 
     A domain's groups are spread over several slots by their other keys, and
     the domain rows stand in each slot, so a domain that holds a large share
-    of the groups is joined by several tasks.
+    of the groups is joined by several tasks. Both sides are shuffled: the
+    planner judges the domains by the size of their compressed files and would
+    send far larger lists, once per slot, through the driver to every executor.
     """
     slot = F.pmod(F.xxhash64(*C.BID_KEYS[1:]), F.lit(DOMAIN_SLOTS)).cast("int")
     spread = domains.withColumn("_domain_slot", F.explode(F.sequence(F.lit(0), F.lit(DOMAIN_SLOTS - 1))))
     placed = groups.withColumn("_slot", slot)
     on = (placed[C.FACT_DOMAIN] == spread["domain_name"]) & (placed["_slot"] == spread["_domain_slot"])
-    return placed.join(spread, on, "inner").drop("_slot", "_domain_slot")
+    return placed.join(spread.hint("merge"), on, "inner").drop("_slot", "_domain_slot")
 
 
 def rollup(

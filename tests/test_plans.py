@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from adgrain import columns as C
 from adgrain.operators.rollups import join_domains
+from adgrain.plans import audits
 from adgrain.plans import dimension as D
 from adgrain.plans import performance as P
 from adgrain.sources.tables import Tables
@@ -60,3 +62,8 @@ def test_a_hot_domain_is_joined_by_several_tasks(spark):
     assert len(spread) > 2 and max(r["count"] for r in spread) < 3000
     slots = groups.select(F.pmod(F.xxhash64(*C.BID_KEYS[1:]), F.lit(8)).alias("slot")).groupBy("slot").count().collect()
     assert len(slots) == 8 and max(r["count"] for r in slots) < 700
+
+
+def test_bid_groups_without_cpr_send_no_domains_to_every_executor(spark):
+    plan = physical(audits.bid_groups_without_cpr(spark, tables_dir("sf0.01")))
+    assert "Generate explode" in plan and not re.search(r"BroadcastHashJoin .*_domain_slot", plan)
