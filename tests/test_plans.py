@@ -67,3 +67,8 @@ def test_a_hot_domain_is_joined_by_several_tasks(spark):
 def test_bid_groups_without_cpr_send_no_domains_to_every_executor(spark):
     plan = physical(audits.bid_groups_without_cpr(spark, tables_dir("sf0.01")))
     assert "Generate explode" in plan and not re.search(r"BroadcastHashJoin .*_domain_slot", plan)
+
+
+def test_cpr_only_groups_send_no_domains_to_every_executor(spark):
+    plan = physical(audits.cpr_only_groups(spark, tables_dir("sf0.01")))
+    assert "Generate explode" in plan and not re.search(r"BroadcastHashJoin .*_domain_slot", plan)
