@@ -28,6 +28,8 @@ ADDED = (3, 10, 30)
 CHOICE_DOCUMENTS = 3_000
 #: Leaning below which a feature gets no weight.
 LEAST_LEANING = 0.02
+#: Features handled at once while fitting; keeps what is computed for each of them small.
+PIECE = 2**20
 #: Letters that words of one stem share.
 STEM = 4
 _PARTS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -86,10 +88,18 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None] - score[:, None], -50, 50)))
 
 
+def added_up(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """``size`` sums: ``values[source[i]]`` is added to number ``target[i]``."""
+    total = np.zeros(size)
+    for at in range(0, len(source), PIECE):
+        total += np.bincount(target[at : at + PIECE], values[source[at : at + PIECE]], size)
+    return total
+
+
 def leaning(column: np.ndarray, row: np.ndarray, grades: np.ndarray, added: float) -> np.ndarray:
     """By feature, how far the mean grade of its documents and ``added`` average ones lies from that of all, squared."""
-    count = np.bincount(column, minlength=BUCKETS)
-    total = np.bincount(column, (grades - grades.mean())[row], BUCKETS)
+    count = added_up(np.ones(len(grades)), row, column, BUCKETS)
+    total = added_up(grades - grades.mean(), row, column, BUCKETS)
     return (total / (count + added) / max(grades.std(), 1e-9)) ** 2
 
 
@@ -107,9 +117,7 @@ def fit_ordinal(
     used = lean >= LEAST_LEANING
     keep = used[column]
     column, row = column[keep], row[keep]
-    size = lean[column]
-    number = np.cumsum(used) - 1
-    column = number[column]
+    column, size = (np.cumsum(used, dtype=np.int32) - 1)[column], lean[used]
     # The first threshold is free and each further one lies above the last by exp(gap).
     theta = np.zeros(int(used.sum()) + top)
     first = second = np.zeros_like(theta)
@@ -117,7 +125,7 @@ def fit_ordinal(
     split = lambda t: (t[:-top], np.cumsum(np.r_[t[-top], np.exp(t[len(t) - top + 1 :])]))
     for step in range(1, steps + 1):
         weights, thresholds = split(theta)
-        score = np.bincount(row, weights[column] * size, len(features))
+        score = added_up(weights * size, column, row, len(features))
         tails = np.c_[np.ones(len(features)), OrdinalModel(weights, thresholds).tails(score), np.zeros(len(features))]
         slope = tails * (1 - tails)
         at = np.arange(len(features))
@@ -128,13 +136,13 @@ def fit_ordinal(
         by_threshold[at, grades + 1] += slope[at, grades + 1] / chance
         per_threshold = by_threshold[:, 1:-1].mean(axis=0)
         later = np.cumsum(per_threshold[::-1])[::-1]
-        by_weight = np.bincount(column, by_score[row] * size, len(weights)) / len(features) - decay * weights
+        by_weight = added_up(by_score, row, column, len(weights)) * size / len(features) - decay * weights
         up = np.r_[by_weight, later[0], later[1:] * np.exp(theta[len(theta) - top + 1 :])]
         first, second = 0.9 * first + 0.1 * up, 0.99 * second + 0.01 * up * up
         theta = theta + 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     weights, thresholds = split(theta)
     full = np.zeros(BUCKETS, np.float32)
-    full[used] = weights * lean[used]
+    full[used] = weights * size
     return OrdinalModel(full, thresholds)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models
 
-from adgrain.llm import decontamination, vector_search
+from adgrain.llm import decontamination, quality, vector_search
 from adgrain.llm.decontamination import benchmark_matches, remove_contaminated, words_hit
 from adgrain.llm.html_text import main_text, page_blocks, shared_lines
 from adgrain.llm.language import fit_languages, identify_languages
@@ -294,3 +295,17 @@ def test_long_words_are_not_remembered():
     lengths = Remembered(lambda word: asked.append(word) or len(word), limit=2)
     assert [lengths[w] for w in ("a", "a", "b" * 1000, "b" * 1000, "cc", "ddd")] == [1, 1, 1000, 1000, 2, 3]
     assert len(asked) == 5 and dict(lengths) == {"ddd": 3}
+
+
+def test_the_quality_fit_takes_little_memory_for_each_feature(monkeypatch):
+    monkeypatch.setattr(quality, "BUCKETS", 4096)
+    grades = np.arange(2000) % 2
+    features = [np.arange(2048, dtype="<i4") + 2048 * g for g in grades]
+    tracemalloc.start()
+    try:
+        model = quality.fit_ordinal(features, grades, 1, 3, steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights[0] < 0 < model.weights[-1]
+    assert peak < 30 * sum(map(len, features))
