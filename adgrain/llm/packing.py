@@ -38,17 +38,16 @@ class Tokens:
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.words = Remembered(self._encode)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Knows nothing of this object: in a cycle, ranks and words would outlive the task that used them.
+        self.encode = lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+        self.words = Remembered(self.encode)
 
     def of(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if rest and all(w and not w[0].isspace() and not w[-1].isspace() for w in [first, *rest]):
             return self.words[first] + b"".join(map(self.words.__getitem__, [f" {w}" for w in rest]))
-        return self._encode(text)
+        return self.encode(text)
 
 
 class Packer:

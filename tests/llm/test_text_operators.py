@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import tracemalloc
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -16,7 +18,7 @@ from adgrain.llm import decontamination, quality, vector_search
 from adgrain.llm.decontamination import benchmark_matches, remove_contaminated, words_hit
 from adgrain.llm.html_text import main_text, page_blocks, shared_lines
 from adgrain.llm.language import fit_languages, identify_languages
-from adgrain.llm.packing import pack
+from adgrain.llm.packing import Tokens, pack
 from adgrain.llm.quality import fit_quality, grade_documents
 from adgrain.llm.token_counts import SPACE, Vocabulary, count_tokens, piece_uses
 from adgrain.llm.vector_search import nearest_vectors
@@ -77,6 +79,18 @@ def test_rows_are_judged_alone_in_a_large_benchmark(spark, monkeypatch):
     assert found[0] == found[1] and len(found[0]) == 5
 
 
+def test_remembered_tokens_are_freed_with_the_task_that_used_them():
+    tokens = Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert tokens.of("one two") == tokens.of("one") + tokens.of(" two")
+    words = weakref.ref(tokens.words)
+    gc.disable()
+    try:
+        del tokens
+        assert words() is None
+    finally:
+        gc.enable()
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = odd_texts() + ["a  b \n\n c's d", "<|endoftext|> x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
