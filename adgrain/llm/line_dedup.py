@@ -147,7 +147,8 @@ def remove_repeated_lines(documents: DataFrame, guaranteed: int = 2) -> DataFram
     """
     marked = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.struct(*documents.columns).alias("row"))
     marked = marked.join(repeated_runs(documents, guaranteed), KEY, "left")
-    cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed_lines long")
+    # Taken as non-deterministic, the texts are cut once even where a filter follows.
+    cut = F.pandas_udf(_cut, "text string, n_lines long, n_removed_lines long").asNondeterministic()
     marked = marked.select("row", cut("row.text", "runs").alias("cut"))
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed_lines")]
     return marked.select(*kept, "cut.*")

@@ -174,7 +174,8 @@ def similar_classes(documents: DataFrame, classes: DataFrame, similarity: float)
     members = _possible_members(texts, clusters).join(dealt, "class_id").groupBy("class_id", "cluster", "block", "blocks").agg(F.max("text").alias("text"))
     pairs = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = pairs.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with", "blocks")
-    return pairs.groupBy("cluster", "one", "two").applyInPandas(_linked(similarity), "node long, other long")
+    # Written, so that no task holds the texts of a block while it joins links.
+    return staged(pairs.groupBy("cluster", "one", "two").applyInPandas(_linked(similarity), "node long, other long"), "links")
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.75) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline as P
+from adgrain.llm import near_duplicates
 from tests.llm.texts import invented
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,6 +36,19 @@ def test_copies_leave_no_scraps_and_no_blank_documents(spark):
     assert sorted(r.doc_id for r in kept) == [0, 3, 4, 5, 6]
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    docs = documents(spark, ["\n".join(lines(1)), "\n".join(lines(1)), "\n".join(lines(2))])
+    assert plan(P.drop_repeated_lines(spark, docs, "")).count("ArrowEvalPython [_cut") == 1
+    plans, join = [], near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: plans.append(plan(links)) or join(links))
+    assert P.drop_near_duplicates(spark, docs, "").count() == 2
+    assert len(plans) == 2 and not any("InPandas" in p for p in plans)
+
+
 def test_all_stages_on_odd_and_on_no_documents(spark, scratch):
     good = ["\n".join(lines(k)) for k in range(3, 9)]
     passage = " ".join(invented(1, 40))
